@@ -21,13 +21,14 @@ DIFF_COLUMNS = ["domain", "keyword", "country", "status", "volume", "old_positio
 SORTS = ("change", "volume", "position")
 
 
-def _side(df: DataFrame, prefix: str) -> DataFrame:
+def _side(df: DataFrame, prefix: str, by: list[str]) -> DataFrame:
     cols = ["volume", "position", "clicks", "impressions", "checked_at"]
-    return df.select(*KEY, *[F.col(c).alias(f"{prefix}_{c}") for c in cols])
+    return df.select(*by, *KEY, *[F.col(c).alias(f"{prefix}_{c}") for c in cols])
 
 
 def snapshot_diff(old: DataFrame, new: DataFrame, min_change: float = 1.0,
-                  verbose: bool = False, domain: str | None = None) -> DataFrame:
+                  verbose: bool = False, domain: str | None = None,
+                  by: list[str] | None = None) -> DataFrame:
     """Classify every key of two checks.
 
     ``old`` and ``new`` hold one row per key (see
@@ -35,12 +36,15 @@ def snapshot_diff(old: DataFrame, new: DataFrame, min_change: float = 1.0,
     least ``min_change``; ``verbose`` keeps every matched key, unchanged ones
     included. Keys on one side only are always kept. Volume, clicks and
     impressions come from the new row, or the old row for a gone key. With
-    ``domain`` both sides are restricted to that exact domain.
+    ``domain`` both sides are restricted to that exact domain. ``by`` names
+    extra columns that both sides share and that scope the match (for
+    example the account owning two snapshot files).
     """
+    by = by or []
     if domain is not None:
         old = old.where(F.col("domain") == domain)
         new = new.where(F.col("domain") == domain)
-    joined = _side(old, "o").join(_side(new, "n"), KEY, "full")
+    joined = _side(old, "o", by).join(_side(new, "n", by), [*by, *KEY], "full")
     in_old = F.col("o_checked_at").isNotNull()
     in_new = F.col("n_checked_at").isNotNull()
     change = exact_change("o_position", "n_position")
@@ -58,7 +62,7 @@ def snapshot_diff(old: DataFrame, new: DataFrame, min_change: float = 1.0,
             .withColumn("status", status)
             .where(keep)
             .select(
-                *KEY, "status",
+                *by, *KEY, "status",
                 _from_side("volume"),
                 F.col("o_position").alias("old_position"),
                 F.col("n_position").alias("new_position"),
