@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankscope.operators import reports, trends
+from rankscope.operators import forecasting, reports, trends
 from rankscope.sources.tables import rankings
 
 WATCHED_DOMAIN = "sc-domain:velkosklad-domov.example"
@@ -85,3 +85,11 @@ def store_overview_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diff_series(spark: SparkSession, data_dir: str, min_change: float = 1.0) -> DataFrame:
     return trends.diff_series(rankings(spark, data_dir), min_change)
+
+
+def position_forecast(spark: SparkSession, data_dir: str, lookback: int = 8) -> DataFrame:
+    return forecasting.position_forecast(rankings(spark, data_dir), lookback)
+
+
+def ranking_anomalies(spark: SparkSession, data_dir: str, z_threshold: float = 3.0) -> DataFrame:
+    return forecasting.ranking_anomalies(rankings(spark, data_dir), z_threshold)
