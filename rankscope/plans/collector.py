@@ -43,9 +43,15 @@ def collect_run(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE,
 
 
 def collect_backfill(spark: SparkSession, data_dir: str, first: str = BACKFILL_FIRST,
-                     last: str = BACKFILL_LAST, at: str = CHECK_TIME) -> DataFrame:
-    """Run the collector for every Monday and Thursday between two dates."""
+                     last: str = BACKFILL_LAST, at: str = CHECK_TIME,
+                     only: list | None = None) -> DataFrame:
+    """Run the collector for every Monday and Thursday between two dates.
+
+    ``only`` restricts the runs to the given run dates (used to resume).
+    """
     runs = collect.run_schedule(spark, first, last, at=at)
+    if only is not None:
+        runs = runs.where(F.col("run_date").isin(list(only)))
     docs = watch_docs(spark, data_dir)
     in_effect = collect.documents_in_effect(docs.drop("body"), runs)
     parsed = wl.parse_documents(docs.join(in_effect.select("doc_id").distinct(), "doc_id",

@@ -103,3 +103,19 @@ def test_history_stream_adds_appended_lines_once(spark, scratch_dir):
     assert rows == [(2, "foam"), (4, "wire")]
     bad = spark.read.parquet(state.quarantine).select("line_no").collect()
     assert [r.line_no for r in bad] == [3]
+
+
+def test_backfill_resumes_missing_run_dates(spark, scratch_dir):
+    from rankscope.plans import saving
+
+    folder = os.path.join(data_root(), "sf0.001")
+    table = os.path.join(scratch_dir, "history")
+    first = saving.backfill_history(spark, folder, table, "2025-06-02", "2025-06-12")
+    assert [str(d) for d in first] == ["2025-06-02", "2025-06-05", "2025-06-09", "2025-06-12"]
+    rows = spark.read.parquet(table).count()
+    assert saving.backfill_history(spark, folder, table, "2025-06-02", "2025-06-12") == []
+    again = saving.backfill_history(spark, folder, table, "2025-06-02", "2025-06-16",
+                                    rerun=["2025-06-05"])
+    assert [str(d) for d in again] == ["2025-06-05", "2025-06-16"]
+    n_16 = spark.read.parquet(table).where("run_date = '2025-06-16'").count()
+    assert spark.read.parquet(table).count() == rows + n_16
