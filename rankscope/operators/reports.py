@@ -19,6 +19,18 @@ def _key_asc():
     return [F.col(c).asc() for c in KEY]
 
 
+def newest_slice(history: DataFrame, n: int) -> DataFrame:
+    """Rows whose ``checked_at`` is among the ``n`` newest distinct values.
+
+    Every distinct check time holds at least one distinct row, so the ``n``
+    newest distinct rows all lie in this slice; de-duplicating only the slice
+    avoids shuffling the whole history for a top-``n`` report.
+    """
+    times = history.select("checked_at").distinct().orderBy(F.col("checked_at").desc()).limit(n)
+    cutoff = times.select(F.min("checked_at")).scalar()
+    return history.where(F.col("checked_at") >= cutoff)
+
+
 def latest_rankings(history: DataFrame) -> DataFrame:
     """All rows of the latest check, best position first."""
     return (latest_check(history)
@@ -52,8 +64,8 @@ def keyword_trends(history: DataFrame, pattern: str, n: int = 20) -> DataFrame:
     ``%`` and ``_`` in the pattern are wildcards and only A-Z fold case, so
     accented letters match only themselves.
     """
-    return (history.where(contains_pattern("keyword", pattern))
-            .dropDuplicates()
+    matching = history.where(contains_pattern("keyword", pattern))
+    return (newest_slice(matching, n).dropDuplicates()
             .orderBy(F.col("checked_at").desc(), *_key_asc(), F.col("position").asc(),
                      F.col("impressions").desc(), F.col("clicks").desc())
             .limit(n)
@@ -84,7 +96,7 @@ def store_overview(history: DataFrame) -> DataFrame:
 
 def recent_observations(history: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` newest observations."""
-    return (history.dropDuplicates()
+    return (newest_slice(history, n).dropDuplicates()
             .orderBy(F.col("checked_at").desc(), *_key_asc(), F.col("position").asc(),
                      F.col("impressions").desc())
             .limit(n)
