@@ -16,6 +16,17 @@ from pyspark.sql import functions as F
 from rankscope.functions.columns import KEY, on_day
 
 
+def clustered_by_key(rankings: DataFrame) -> DataFrame:
+    """Hash-partition the history by (domain, keyword, country).
+
+    The history holds one row per key and check, so no key is large. One
+    exchange on the key then serves every later step keyed by it (exact
+    de-duplication, per-date selection, windows and aggregates per key),
+    instead of one exchange per step.
+    """
+    return rankings.repartition(*KEY)
+
+
 def observation_order() -> list[Column]:
     return [F.col("checked_at").desc(), F.col("position").asc(),
             F.col("volume").desc_nulls_last(), F.col("clicks").desc(),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankscope.functions.columns import KEY
-from rankscope.functions.history import per_key_and_date
+from rankscope.functions.history import clustered_by_key, per_key_and_date
 
 
 def position_forecast(history: DataFrame, lookback: int = 8, damping: float = 0.5,
@@ -25,7 +25,7 @@ def position_forecast(history: DataFrame, lookback: int = 8, damping: float = 0.
     key's median gap between checks. Keys with one observation get their last
     position. Forecasts are clamped to [1, ``max_position``].
     """
-    daily = per_key_and_date(history).select(*KEY, "check_date", "position")
+    daily = per_key_and_date(clustered_by_key(history)).select(*KEY, "check_date", "position")
     w = Window.partitionBy(*KEY).orderBy(F.col("check_date").desc())
     recent = (daily.withColumn("_age", F.row_number().over(w))
               .where(F.col("_age") <= lookback)
@@ -61,7 +61,7 @@ def ranking_anomalies(history: DataFrame, z_threshold: float = 3.0,
     ``z_threshold`` deviations from the mean and the key has at least
     ``min_history`` earlier dates.
     """
-    daily = per_key_and_date(history).select(*KEY, "check_date", "position", "clicks",
+    daily = per_key_and_date(clustered_by_key(history)).select(*KEY, "check_date", "position", "clicks",
                                              "impressions")
     past = (Window.partitionBy(*KEY).orderBy("check_date")
             .rowsBetween(Window.unboundedPreceding, -1))

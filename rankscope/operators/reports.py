@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankscope.functions.columns import KEY, contains_pattern, exact_change, store_label
-from rankscope.functions.history import latest_check, latest_per_key
+from rankscope.functions.history import clustered_by_key, latest_check, latest_per_key
 
 
 def _key_asc():
@@ -137,7 +137,7 @@ def position_changes(history: DataFrame) -> DataFrame:
         F.col("checked_at").desc(), F.col("position").asc(),
         F.col("volume").desc_nulls_last(), F.col("clicks").desc(),
         F.col("impressions").desc())
-    top2 = (history.dropDuplicates().withColumn("_rn", F.row_number().over(w))
+    top2 = (clustered_by_key(history).dropDuplicates().withColumn("_rn", F.row_number().over(w))
             .where(F.col("_rn") <= 2))
     paired = (top2.withColumn("previous", F.lead("position").over(w))
               .where(F.col("_rn") == 1))

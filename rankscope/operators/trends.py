@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankscope.functions.columns import KEY, exact_change, safe_ratio, store_label
-from rankscope.functions.history import per_key_and_date, with_check_date
+from rankscope.functions.history import clustered_by_key, per_key_and_date, with_check_date
 
 
 def history_compact(history: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def history_compact(history: DataFrame) -> DataFrame:
 
     ``checks`` counts the distinct rows of that key and day before compacting.
     """
-    dated = with_check_date(history.dropDuplicates())
+    dated = with_check_date(clustered_by_key(history).dropDuplicates())
     w_all = Window.partitionBy(*KEY, "check_date")
     w = w_all.orderBy(F.col("checked_at").desc(), F.col("position").asc(),
                       F.col("volume").desc_nulls_last(), F.col("clicks").desc(),
@@ -35,7 +35,7 @@ def history_compact(history: DataFrame) -> DataFrame:
 
 def keyword_volatility(history: DataFrame, min_checks: int = 3) -> DataFrame:
     """Per key: number of check dates, mean, population spread, best, worst."""
-    daily = per_key_and_date(history)
+    daily = per_key_and_date(clustered_by_key(history))
     return (daily.groupBy(*KEY).agg(
         F.count("*").alias("checks"),
         F.avg("position").alias("mean_position"),
@@ -53,7 +53,7 @@ def rank_drop_alerts(history: DataFrame, steps: int = 3) -> DataFrame:
     Only the newest ``steps + 1`` dates per key are kept (a window group
     limit), then one aggregate per key tests that they strictly increase.
     """
-    daily = per_key_and_date(history)
+    daily = per_key_and_date(clustered_by_key(history))
     w = Window.partitionBy(*KEY).orderBy(F.col("check_date").desc())
     recent = (daily.withColumn("_age", F.row_number().over(w))
               .where(F.col("_age") <= steps + 1)
