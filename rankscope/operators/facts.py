@@ -200,3 +200,33 @@ def position_quantiles_approx(facts: DataFrame, start, end, accuracy: int = 1000
     return (current_facts(period).groupBy("domain").agg(
         F.count("*").alias("rows"), q.alias("_q"))
         .select("domain", "rows", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")))
+
+
+def keyword_cannibalization(facts: DataFrame, start, end, min_share: float = 0.1) -> DataFrame:
+    """Keys whose impressions in a period split across several landing pages.
+
+    A page competes for a key when it draws at least ``min_share`` of the
+    key's impressions; keys with two or more competing pages are returned with
+    the number of competing pages and the two biggest pages with their shares
+    (ties by page in code point order). Work is two aggregations over
+    (key, page) totals, so a key with many pages costs one row per page; at
+    most ``1 / min_share`` pages per key can compete, which bounds the list
+    gathered per key.
+    """
+    period = facts.where(between_days("day", start, end) & F.col("keyword").isNotNull())
+    per_page = current_facts(period).groupBy(*KEY, "page").agg(
+        F.sum("impressions").alias("page_impressions"))
+    totals = per_page.groupBy(*KEY).agg(F.sum("page_impressions").alias("key_impressions"))
+    shared = (per_page.join(totals, KEY)
+              .withColumn("share", safe_ratio(F.col("page_impressions"), F.col("key_impressions")))
+              .where(F.col("share") >= min_share))
+    ranked = F.sort_array(F.collect_list(F.struct(
+        (-F.col("page_impressions")).alias("neg"), F.col("page"), F.col("share"))))
+    return (shared.groupBy(*KEY, "key_impressions").agg(
+        F.count("*").alias("competing_pages"), F.slice(ranked, 1, 2).alias("_top"))
+        .where(F.col("competing_pages") >= 2)
+        .select(*KEY, "key_impressions", "competing_pages",
+                F.col("_top")[0]["page"].alias("top_page"),
+                F.col("_top")[0]["share"].alias("top_share"),
+                F.col("_top")[1]["page"].alias("second_page"),
+                F.col("_top")[1]["share"].alias("second_share")))

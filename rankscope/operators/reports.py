@@ -170,3 +170,17 @@ def history_export_rows(history: DataFrame) -> DataFrame:
 def latest_entries(history: DataFrame) -> DataFrame:
     """Keys present in the latest check (one row per key)."""
     return latest_per_key(latest_check(history)).select(*KEY)
+
+
+def striking_distance(history: DataFrame, best: float = 3.0, worst: float = 20.0) -> DataFrame:
+    """Keys of the latest check just off the top: position above ``best`` and
+    at most ``worst``, biggest search volume first.
+
+    These are the keywords where a small gain moves traffic most, so they
+    head the list of pages to work on.
+    """
+    return (latest_check(history)
+            .where((F.col("position") > best) & (F.col("position") <= worst))
+            .select(store_label().alias("store"), *KEY, "volume", "position", "impressions",
+                    "clicks", (F.col("ctr") * 100).alias("ctr_percent"))
+            .orderBy(F.col("volume").desc_nulls_last(), F.col("position").asc(), *_key_asc()))

@@ -90,3 +90,8 @@ def keyword_page_clusters(spark: SparkSession, data_dir: str, start: str = MONTH
     edges = facts.where(between_days("day", start, end) & F.col("keyword").isNotNull()
                         & fact_is_valid())
     return clusters.keyword_page_clusters(edges)
+
+
+def keyword_cannibalization(spark: SparkSession, data_dir: str, start: str = MONTH_START,
+                            end: str = MONTH_END, min_share: float = 0.1) -> DataFrame:
+    return ops.keyword_cannibalization(search_facts(spark, data_dir), start, end, min_share)

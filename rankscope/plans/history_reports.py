@@ -93,3 +93,8 @@ def position_forecast(spark: SparkSession, data_dir: str, lookback: int = 8) ->
 
 def ranking_anomalies(spark: SparkSession, data_dir: str, z_threshold: float = 3.0) -> DataFrame:
     return forecasting.ranking_anomalies(rankings(spark, data_dir), z_threshold)
+
+
+def striking_distance(spark: SparkSession, data_dir: str, best: float = 3.0,
+                      worst: float = 20.0) -> DataFrame:
+    return reports.striking_distance(rankings(spark, data_dir), best, worst)
