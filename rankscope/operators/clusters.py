@@ -10,14 +10,19 @@ of the component.
 Each round is two aggregations over the edge list (whose size is the number
 of distinct keyword-page pairs, never pairs of keywords), so a page shared by
 many keywords costs one row per keyword, not a quadratic blow-up. Lineage is
-cut with ``checkpoint()`` every few rounds.
+cut with ``checkpoint()`` into the session's checkpoint folder; without one
+configured, each round is persisted instead (a lost executor then recomputes
+from the edges rather than from the last checkpoint).
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rankscope.session import has_checkpoint_dir
+
 
 def connected_keywords(edges: DataFrame, max_rounds: int = 100,
                        checkpoint_every: int = 1) -> DataFrame:
@@ -28,15 +33,20 @@ def connected_keywords(edges: DataFrame, max_rounds: int = 100,
     """
     edges = edges.select("domain", "keyword", "page").distinct()
     labels = edges.select("domain", "keyword", F.col("keyword").alias("label")).distinct()
+    reliable = has_checkpoint_dir(edges.sparkSession)
     for round_no in range(1, max_rounds + 1):
         page_label = (edges.join(labels, ["domain", "keyword"])
                       .groupBy("domain", "page").agg(F.min("label").alias("label")))
         new_labels = (edges.join(page_label, ["domain", "page"])
                       .groupBy("domain", "keyword").agg(F.min("label").alias("label")))
-        if round_no % checkpoint_every == 0:
+        if reliable and round_no % checkpoint_every == 0:
             new_labels = new_labels.checkpoint()
+        elif not reliable:
+            new_labels = new_labels.persist(StorageLevel.MEMORY_AND_DISK)
         changed = (new_labels.alias("n").join(labels.alias("o"), ["domain", "keyword"])
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
+                   .where(F.col("n.label") != F.col("o.label")).count())
+        if not reliable and round_no > 1:
+            labels.unpersist()
         labels = new_labels
         if changed == 0:
             break

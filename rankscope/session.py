@@ -55,3 +55,19 @@ def work_path(spark: SparkSession, name: str, fresh: bool = True) -> str:
     """
     suffix = f"-{uuid.uuid4().hex[:12]}" if fresh else ""
     return f"{checkpoint_root(spark)}/{name}{suffix}"
+
+
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    """Whether RDD checkpoints have a folder, taking it from the session setting.
+
+    A ``spark.checkpoint.dir`` set on the session after the context started is
+    applied to the context here, so ``DataFrame.checkpoint()`` can use it.
+    """
+    sc = spark.sparkContext
+    if sc.getCheckpointDir():
+        return True
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        sc.setCheckpointDir(root.rstrip("/") + "/rdd")
+        return True
+    return False

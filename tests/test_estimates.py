@@ -81,7 +81,10 @@ def test_ctr_curve_fit_matches_dense_search(spark):
     assert wsse == pytest.approx(ew, rel=5e-3)
 
 
-def test_clusters_match_union_find(spark):
+@pytest.mark.parametrize("reliable", [True, False])
+def test_clusters_match_union_find(spark, monkeypatch, reliable):
+    if not reliable:
+        monkeypatch.setattr(clusters, "has_checkpoint_dir", lambda _spark: False)
     # Made-up keyword/page pairs: a chain k1-k2-k3 through two pages, an
     # isolated keyword, and a second domain reusing a keyword text.
     edges = [("d1", "k1", "p1"), ("d1", "k2", "p1"), ("d1", "k2", "p2"), ("d1", "k3", "p2"),
