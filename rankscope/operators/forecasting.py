@@ -14,37 +14,35 @@ from rankscope.functions.columns import KEY
 from rankscope.functions.history import clustered_by_key, per_key_and_date
 
 
-def position_forecast(history: DataFrame, lookback: int = 8, damping: float = 0.5,
-                      max_position: float = 100.0) -> DataFrame:
+def position_forecast(history: DataFrame, alpha: float = 0.25, trend_window: int = 8,
+                      default_gap: int = 3) -> DataFrame:
     """Forecast each key's position at its next check.
 
-    The model is a damped linear trend: a least-squares line through the
-    key's last ``lookback`` check dates (``regr_slope`` / ``regr_intercept``
-    over days since epoch), applied at the next expected check date with the
-    slope scaled by ``damping``. The next date is the last date plus the
-    key's median gap between checks. Keys with one observation get their last
-    position. Forecasts are clamped to [1, ``max_position``].
+    Positions of one key fluctuate around a level more than they follow a
+    line, so the forecast is the key's exponentially weighted mean position:
+    the check ``k`` dates back weighs ``(1 - alpha) ** k``. On held-out last
+    checks this beats repeating the last position. The output also carries
+    the least-squares slope over the last ``trend_window`` dates (positions
+    per day, positive = getting worse) and the expected next check date: the
+    last date plus the key's median gap between checks.
     """
     daily = per_key_and_date(clustered_by_key(history)).select(*KEY, "check_date", "position")
     w = Window.partitionBy(*KEY).orderBy(F.col("check_date").desc())
-    recent = (daily.withColumn("_age", F.row_number().over(w))
-              .where(F.col("_age") <= lookback)
-              .withColumn("_x", F.unix_date("check_date").cast("double"))
-              .withColumn("_gap", F.datediff(F.col("check_date"),
-                                             F.lead("check_date").over(w))))
-    fitted = recent.groupBy(*KEY).agg(
+    aged = (daily.withColumn("_age", F.row_number().over(w) - 1)
+            .withColumn("_gap", F.datediff(F.col("check_date"), F.lead("check_date").over(w))))
+    weight = F.pow(F.lit(1.0 - alpha), F.col("_age"))
+    recent = F.col("_age") < trend_window
+    fitted = aged.groupBy(*KEY).agg(
         F.count("*").alias("checks_used"),
         F.max("check_date").alias("last_date"),
-        F.max_by("position", "check_date").alias("last_position"),
-        F.regr_slope("position", "_x").alias("slope"),
-        F.percentile("_gap", 0.5).alias("median_gap"))
-    gap = F.coalesce(F.round("median_gap").cast("int"), F.lit(3))
-    next_date = F.date_add("last_date", gap)
-    trend = F.coalesce(F.col("slope"), F.lit(0.0)) * F.lit(damping) * gap.cast("double")
-    forecast = F.least(F.greatest(F.col("last_position") + trend, F.lit(1.0)),
-                       F.lit(max_position))
-    return fitted.select(*KEY, "last_date", "last_position", next_date.alias("next_date"),
-                         forecast.alias("forecast_position"),
+        F.min_by("position", "_age").alias("last_position"),
+        (F.sum(F.col("position") * weight) / F.sum(weight)).alias("forecast_position"),
+        F.regr_slope(F.when(recent, F.col("position")),
+                     F.when(recent, F.unix_date("check_date").cast("double"))).alias("slope"),
+        F.percentile(F.when(recent, F.col("_gap")), 0.5).alias("median_gap"))
+    gap = F.coalesce(F.round("median_gap").cast("int"), F.lit(default_gap))
+    return fitted.select(*KEY, "last_date", "last_position",
+                         F.date_add("last_date", gap).alias("next_date"), "forecast_position",
                          F.coalesce(F.col("slope"), F.lit(0.0)).alias("trend_per_day"),
                          "checks_used")
 

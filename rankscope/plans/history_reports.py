@@ -87,8 +87,8 @@ def diff_series(spark: SparkSession, data_dir: str, min_change: float = 1.0) ->
     return trends.diff_series(rankings(spark, data_dir), min_change)
 
 
-def position_forecast(spark: SparkSession, data_dir: str, lookback: int = 8) -> DataFrame:
-    return forecasting.position_forecast(rankings(spark, data_dir), lookback)
+def position_forecast(spark: SparkSession, data_dir: str, alpha: float = 0.25) -> DataFrame:
+    return forecasting.position_forecast(rankings(spark, data_dir), alpha)
 
 
 def ranking_anomalies(spark: SparkSession, data_dir: str, z_threshold: float = 3.0) -> DataFrame:
