@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankscope.functions.columns import KEY
+from rankscope.functions.columns import KEY, safe_ratio
+from rankscope.functions.facts import current_facts
 from rankscope.functions.history import clustered_by_key, per_key_and_date
 
 
@@ -47,45 +48,74 @@ def position_forecast(history: DataFrame, alpha: float = 0.25, trend_window: int
                          "checks_used")
 
 
-def ranking_anomalies(history: DataFrame, z_threshold: float = 3.0,
-                      min_history: int = 4) -> DataFrame:
-    """Observations whose position, clicks or impressions break from the key's past.
-
-    For every key and check date, each metric is compared with the mean and
-    population standard deviation of the key's *earlier* check dates (a
-    running window that ends one row before the current one). Clicks and
-    impressions are compared on a log scale, so a doubling counts the same at
-    any traffic level. A metric is flagged when it lies more than
-    ``z_threshold`` deviations from the mean and the key has at least
-    ``min_history`` earlier dates.
-    """
-    daily = per_key_and_date(clustered_by_key(history)).select(*KEY, "check_date", "position", "clicks",
-                                             "impressions")
-    past = (Window.partitionBy(*KEY).orderBy("check_date")
-            .rowsBetween(Window.unboundedPreceding, -1))
-    metrics = {"position": F.col("position"),
-               "clicks": F.log1p(F.col("clicks").cast("double")),
-               "impressions": F.log1p(F.col("impressions").cast("double"))}
-    scored = daily
-    for name, value in metrics.items():
-        scored = (scored.withColumn(f"_{name}", value)
-                  .withColumn(f"_{name}_mean", F.avg(f"_{name}").over(past))
-                  .withColumn(f"_{name}_sd", F.stddev_pop(f"_{name}").over(past)))
-    scored = scored.withColumn("_n", F.count("*").over(past))
+def _flag(scored: DataFrame, when_col: str, metrics: list[str], z_threshold: float,
+          min_history: int, source: str) -> DataFrame:
     flags = []
     for name in metrics:
         z = F.try_divide(F.col(f"_{name}") - F.col(f"_{name}_mean"), F.col(f"_{name}_sd"))
         flags.append(F.struct(F.lit(name).alias("metric"),
                               F.col(name).cast("double").alias("value"),
                               F.col(f"_{name}_mean").alias("expected"), z.alias("z")))
-    exploded = scored.select(*KEY, "check_date", "_n", F.explode(F.array(*flags)).alias("f"))
+    exploded = scored.select(*KEY, F.col(when_col).alias("date"), "_n",
+                             F.explode(F.array(*flags)).alias("f"))
+    is_position = F.col("f.metric") == "position"
     return (exploded.where((F.col("_n") >= min_history) & (F.abs(F.col("f.z")) > z_threshold))
-            .select(*KEY, "check_date", F.col("f.metric").alias("metric"),
-                    F.col("f.value").alias("value"),
-                    F.when(F.col("f.metric") == "position", F.col("f.expected"))
+            .select(F.lit(source).alias("source"), *KEY, "date",
+                    F.col("f.metric").alias("metric"), F.col("f.value").alias("value"),
+                    F.when(is_position, F.col("f.expected"))
                     .otherwise(F.expm1(F.col("f.expected"))).alias("expected"),
                     F.col("f.z").alias("z"),
-                    F.when(F.col("f.metric") == "position",
-                           F.when(F.col("f.z") > 0, "worse").otherwise("better"))
+                    F.when(is_position, F.when(F.col("f.z") > 0, "worse").otherwise("better"))
                     .otherwise(F.when(F.col("f.z") > 0, "higher").otherwise("lower"))
                     .alias("direction")))
+
+
+def _score(df: DataFrame, window: Window) -> DataFrame:
+    metrics = {"position": F.col("position"),
+               "clicks": F.log1p(F.col("clicks").cast("double")),
+               "impressions": F.log1p(F.col("impressions").cast("double"))}
+    for name, value in metrics.items():
+        df = (df.withColumn(f"_{name}", value)
+              .withColumn(f"_{name}_mean", F.avg(f"_{name}").over(window))
+              .withColumn(f"_{name}_sd", F.stddev_pop(f"_{name}").over(window)))
+    return df.withColumn("_n", F.count("*").over(window))
+
+
+def ranking_anomalies(history: DataFrame, facts: DataFrame | None = None,
+                      z_threshold: float = 3.0, min_history: int = 4,
+                      baseline_days: int = 28, min_days: int = 7) -> DataFrame:
+    """Unusual moves of tracked keys against their own past.
+
+    Per check (``source = 'rankings'``): each key's position, clicks and
+    impressions at a check date are compared with the mean and population
+    standard deviation over the key's *earlier* check dates (at least
+    ``min_history`` of them).
+
+    Per day (``source = 'facts'``, when ``facts`` are given): the tracked
+    keys' current facts are rolled up per key and day, and each day is
+    compared with the previous ``baseline_days`` calendar days (at least
+    ``min_days`` with data).
+
+    Clicks and impressions are compared on a log scale, so a doubling counts
+    the same at any traffic level; a metric is flagged beyond ``z_threshold``
+    deviations. Windows are per key over at most one row per date.
+    """
+    metrics = ["position", "clicks", "impressions"]
+    daily = per_key_and_date(clustered_by_key(history)).select(
+        *KEY, "check_date", "position", "clicks", "impressions")
+    past_checks = (Window.partitionBy(*KEY).orderBy("check_date")
+                   .rowsBetween(Window.unboundedPreceding, -1))
+    flagged = _flag(_score(daily, past_checks), "check_date", metrics, z_threshold,
+                    min_history, "rankings")
+    if facts is None:
+        return flagged
+    tracked = history.select(*KEY).distinct()
+    named = facts.where(F.col("keyword").isNotNull()).join(tracked, KEY, "left_semi")
+    per_day = current_facts(named).groupBy(*KEY, "day").agg(
+        F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"),
+        safe_ratio(F.sum(F.col("position") * F.col("impressions")),
+                   F.sum("impressions")).alias("position"))
+    past_days = (Window.partitionBy(*KEY).orderBy(F.unix_date("day"))
+                 .rangeBetween(-baseline_days, -1))
+    return flagged.unionByName(_flag(_score(per_day, past_days), "day", metrics, z_threshold,
+                                     min_days, "facts"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rankscope.operators import forecasting, reports, trends
-from rankscope.sources.tables import rankings
+from rankscope.sources.tables import rankings, search_facts
 
 WATCHED_DOMAIN = "sc-domain:velkosklad-domov.example"
 WATCHED_KEYWORD = "drevená polica"
@@ -92,7 +92,8 @@ def position_forecast(spark: SparkSession, data_dir: str, alpha: float = 0.25) -
 
 
 def ranking_anomalies(spark: SparkSession, data_dir: str, z_threshold: float = 3.0) -> DataFrame:
-    return forecasting.ranking_anomalies(rankings(spark, data_dir), z_threshold)
+    return forecasting.ranking_anomalies(rankings(spark, data_dir), search_facts(spark, data_dir),
+                                         z_threshold)
 
 
 def striking_distance(spark: SparkSession, data_dir: str, best: float = 3.0,

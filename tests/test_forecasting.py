@@ -46,6 +46,28 @@ def test_anomalies_flag_an_injected_spike_only(spark):
         rows.append(("sc-domain:a.example", "steady", "svk", 10, a, 10, 100, 0.1, None, None, at))
         rows.append(("sc-domain:a.example", "noisy", "svk", 10, b, 10, 100, 0.1, None, None, at))
     flags = ranking_anomalies(spark.createDataFrame(rows, COLS)).collect()
-    assert [(f.keyword, f.metric, f.direction, f.check_date) for f in flags] == [
-        ("steady", "position", "worse", (base + dt.timedelta(days=21)).date())]
+    assert [(f.source, f.keyword, f.metric, f.direction, f.date) for f in flags] == [
+        ("rankings", "steady", "position", "worse", (base + dt.timedelta(days=21)).date())]
     assert flags[0].expected == pytest.approx(sum(steady[:-1]) / 7)
+
+
+def test_anomalies_read_daily_facts_of_tracked_keys(spark):
+    # Made-up facts: a tracked key with two weeks of steady traffic and a surge
+    # on the last day, and an untracked key with the same surge.
+    history = spark.createDataFrame(
+        [("sc-domain:a.example", "steady", "svk", 10, 5.0, 10, 100, 0.1, None, None,
+          dt.datetime(2025, 3, 20, 7))], COLS)
+    facts = []
+    for i in range(15):
+        day = dt.date(2025, 3, 1) + dt.timedelta(days=i)
+        imp = 5000 if i == 14 else 100 + (i % 3)
+        for kw in ("steady", "untracked"):
+            facts.append((day, "sc-domain:a.example", "https://a.example/p", kw, "svk", "MOBILE",
+                          imp, 5, 4.0, dt.datetime.combine(day, dt.time(6)) + dt.timedelta(days=2)))
+    facts_df = spark.createDataFrame(
+        facts, "day date, domain string, page string, keyword string, country string, "
+               "device string, impressions bigint, clicks bigint, position double, "
+               "loaded_at timestamp_ntz")
+    flags = ranking_anomalies(history, facts_df).where("source = 'facts'").collect()
+    assert {(f.keyword, f.metric, f.direction, f.date) for f in flags} == {
+        ("steady", "impressions", "higher", dt.date(2025, 3, 15))}
