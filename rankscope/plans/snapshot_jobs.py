@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rankscope.functions.columns import KEY
+from rankscope.functions.columns import KEY, exact_change
 from rankscope.operators import diff as diff_ops
-from rankscope.operators import keyword_compare as kc
 from rankscope.sources import snapshots as snap
 from rankscope.sources.tables import snapshot_lines
 
@@ -43,7 +42,7 @@ def account_files(rows: DataFrame, old_day: str, new_day: str) -> tuple[DataFram
 def _both_files(lines: DataFrame, old_day: str, new_day: str) -> DataFrame:
     """Accounts that have a readable snapshot file for both dates."""
     cleaned = snap.clean_lines(lines)
-    files = (snap.file_kinds(cleaned).where(F.col("kind") == "snapshot")
+    files = (snap.snapshot_files(cleaned)
              .where(F.col("run_date").isin(F.lit(old_day).cast("date"),
                                            F.lit(new_day).cast("date")))
              .withColumn("account", snap.account_of("path")))
@@ -51,20 +50,24 @@ def _both_files(lines: DataFrame, old_day: str, new_day: str) -> DataFrame:
             .where(F.col("n") == 2).select("account"))
 
 
-def _latest_per_key(side: DataFrame) -> DataFrame:
-    w = Window.partitionBy("account", *KEY).orderBy(F.col("checked_at").desc(),
-                                                   F.col("line_no").desc())
-    return side.withColumn("_k", F.row_number().over(w)).where(F.col("_k") == 1).drop("_k")
-
-
 def change_report(spark: SparkSession, data_dir: str, old_day: str = OLD_DAY,
                   new_day: str = NEW_DAY, min_change: float = 1.0) -> DataFrame:
-    """Per account: the default comparison of its snapshot files of two dates."""
+    """Per account: the default comparison of its snapshot files of two dates.
+
+    Both files' rows pass through one window (per account, date and key), so
+    the two sides of the comparison share a single exchange.
+    """
     lines = snapshot_lines(spark, data_dir)
     accounts = _both_files(lines, old_day, new_day)
-    old, new = account_files(snap.snapshot_rows(lines), old_day, new_day)
-    old = _latest_per_key(old.join(accounts, "account", "left_semi"))
-    new = _latest_per_key(new.join(accounts, "account", "left_semi"))
+    rows = (snap.snapshot_rows(lines).withColumn("account", snap.account_of("path"))
+            .where(F.col("run_date").isin(F.lit(old_day).cast("date"),
+                                          F.lit(new_day).cast("date")))
+            .join(accounts, "account", "left_semi"))
+    w = Window.partitionBy("account", "run_date", *KEY).orderBy(F.col("checked_at").desc(),
+                                                               F.col("line_no").desc())
+    latest = rows.withColumn("_k", F.row_number().over(w)).where(F.col("_k") == 1).drop("_k")
+    old = latest.where(F.col("run_date") == F.lit(old_day).cast("date"))
+    new = latest.where(F.col("run_date") == F.lit(new_day).cast("date"))
     return diff_ops.snapshot_diff(old, new, min_change=min_change, by=["account"])
 
 
@@ -75,25 +78,26 @@ def change_report_summary(report: DataFrame) -> DataFrame:
 
 def keyword_compare_report(spark: SparkSession, data_dir: str, old_day: str = OLD_DAY,
                            new_day: str = NEW_DAY) -> DataFrame:
-    """Per account: keyword-alone comparison of two snapshot files."""
+    """Per account: keyword-alone comparison of two snapshot files.
+
+    One full outer join on (account, keyword) yields every old-new pair of
+    a keyword, plus the old rows whose keyword is missing from the new file
+    (lost) and the new rows whose keyword is missing from the old one (new).
+    """
     lines = snapshot_lines(spark, data_dir)
     accounts = _both_files(lines, old_day, new_day)
     old, new = account_files(snap.snapshot_rows(lines), old_day, new_day)
-    old = old.join(accounts, "account", "left_semi")
-    new = new.join(accounts, "account", "left_semi")
-    by = ["account"]
-    pairs = kc.keyword_compare(old, new, by=by).select(
-        "account", F.col("status").alias("section"), "keyword", "old_position", "new_position",
-        "diff")
-    added = kc.keyword_compare_new(old, new, by=by).select(
-        "account", F.lit("new").alias("section"), "keyword",
-        F.lit(None).cast("double").alias("old_position"),
-        F.col("position").alias("new_position"), F.lit(None).cast("double").alias("diff"))
-    lost = kc.keyword_compare_lost(old, new, by=by).select(
-        "account", F.lit("lost").alias("section"), "keyword",
-        F.col("position").alias("old_position"),
-        F.lit(None).cast("double").alias("new_position"), F.lit(None).cast("double").alias("diff"))
-    return pairs.unionByName(added).unionByName(lost)
+    o = (old.join(accounts, "account", "left_semi")
+         .select("account", "keyword", F.col("position").alias("old_position")))
+    n = (new.join(accounts, "account", "left_semi")
+         .select("account", "keyword", F.col("position").alias("new_position")))
+    joined = o.join(n, ["account", "keyword"], "full")
+    diff = exact_change("old_position", "new_position")
+    section = (F.when(F.col("old_position").isNull(), "new")
+               .when(F.col("new_position").isNull(), "lost")
+               .when(diff > 0, "improved").when(diff < 0, "declined").otherwise("unchanged"))
+    return joined.select("account", section.alias("section"), "keyword", "old_position",
+                         "new_position", diff.cast("double").alias("diff"))
 
 
 def keyword_compare_report_summary(report: DataFrame) -> DataFrame:
