@@ -7,7 +7,7 @@ new or gone with a threshold of one position.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankscope.functions.columns import on_day
@@ -89,7 +89,7 @@ def diff_latest(spark: SparkSession, data_dir: str, min_change: float = 1.0) ->
     return diff_ops.snapshot_diff(old, new, min_change=min_change)
 
 
-def _within_day(ts: str, day) -> "F.Column":
+def _within_day(ts: str, day: Column) -> Column:
     col = F.col(ts)
     return (col >= day.cast("timestamp_ntz")) & (
         col < F.date_add(day, 1).cast("timestamp_ntz"))
