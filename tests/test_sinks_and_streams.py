@@ -119,3 +119,37 @@ def test_backfill_resumes_missing_run_dates(spark, scratch_dir):
     assert [str(d) for d in again] == ["2025-06-05", "2025-06-16"]
     n_16 = spark.read.parquet(table).where("run_date = '2025-06-16'").count()
     assert spark.read.parquet(table).count() == rows + n_16
+
+
+def test_snapshot_files_read_back_as_lines(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "snapshots", "acc")
+    os.makedirs(folder)
+    # A made-up snapshot file with CRLF line ends, a quoted keyword and a
+    # truncated last line.
+    body = (snap.SNAPSHOT_HEADER + "\r\n"
+            + 'sc-domain:s.example,"glass, blue",svk,10,4.10,3,40,7.50,2025-04-25,2025-05-02,'
+              "2025-05-05 07:00:00\r\n"
+            + "sc-domain:s.example,foam,svk,10,4.1")
+    with open(os.path.join(folder, "rankings_2025-05-05.csv"), "w", encoding="utf-8",
+              newline="") as f:
+        f.write(body)
+    lines = snap.read_snapshot_files(spark, os.path.join(scratch_dir, "snapshots", "*", "*.csv"))
+    assert [r.line_no for r in lines.orderBy("line_no").collect()] == [1, 2, 3]
+    rows = snap.snapshot_rows(lines).collect()
+    assert [(r.keyword, r.position, r.ctr) for r in rows] == [("glass, blue", 4.1, 0.075)]
+    audit = snap.file_audit(lines).first()
+    assert (audit.kind, audit.good_rows, audit.bad_rows, audit.crlf) == ("snapshot", 1, 1, True)
+
+
+def test_watchlist_files_read_as_documents(spark, scratch_dir):
+    from rankscope.sources import watchlists as wl
+
+    folder = os.path.join(scratch_dir, "watchlists", "acc")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "config.yaml"), "w", encoding="utf-8") as f:
+        f.write("stores:\n  - domain: sc-domain:s.example\n    country: svk\n    keywords:\n"
+                "      - keyword: foam\n        volume: 10\n")
+    docs = wl.read_documents(spark, os.path.join(scratch_dir, "watchlists", "*", "*.yaml"))
+    entries = wl.current_entries(docs).collect()
+    assert [(e.account, e.domain, e.keyword, e.volume) for e in entries] == [
+        ("acc", "sc-domain:s.example", "foam", 10)]
