@@ -53,9 +53,10 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 def merge_current(spark: SparkSession, batch: DataFrame, table: str) -> None:
     """Merge valid rows of ``batch`` into the current-facts table at ``table``.
 
-    Only the day partitions present in the batch are read and rewritten. The
-    merged rows are checkpointed first, so the rewrite never reads the files
-    it replaces.
+    Only the day partitions present in the batch are read and rewritten.
+    Dynamic partition overwrite writes the merged rows to a staging folder
+    and swaps the partitions at commit, so the old files stay readable while
+    the job (and any retried task) runs.
     """
     incoming = latest_versions(batch.where(fact_is_valid()).select(*FACT_COLUMNS))
     days = incoming.select("day").distinct()
@@ -64,8 +65,7 @@ def merge_current(spark: SparkSession, batch: DataFrame, table: str) -> None:
         combined = existing.select(*FACT_COLUMNS).unionByName(incoming)
     else:
         combined = incoming
-    merged = latest_versions(combined).checkpoint()
-    overwrite_partitions(merged, table, ["day"])
+    overwrite_partitions(latest_versions(combined), table, ["day"])
 
 
 def start_facts_ingest(spark: SparkSession, landing: str, table: str, checkpoint: str,
