@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 
 from rankscope.functions.columns import KEY, exact_change
 
-DIFF_COLUMNS = ["domain", "keyword", "country", "status", "volume", "old_position",
-                "new_position", "change", "clicks", "impressions", "old_checked_at",
-                "new_checked_at"]
-
 SORTS = ("change", "volume", "position")
 
 
