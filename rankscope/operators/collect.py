@@ -25,6 +25,7 @@ from rankscope.functions.facts import current_facts
 PERIOD_START_DAYS = 10
 PERIOD_END_DAYS = 3
 
+
 def run_schedule(spark: SparkSession, first: str | dt.date, last: str | dt.date,
                  weekdays: tuple[int, ...] = (2, 5), at: str = "07:00:00") -> DataFrame:
     """Scheduled runs between two dates: run_date, checked_at, period bounds.
