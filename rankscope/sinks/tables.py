@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str],
                          fmt: str = "parquet") -> None:
     """Write ``df`` replacing only the partitions it contains."""
