@@ -9,7 +9,10 @@ of the component.
 
 Each round is two aggregations over the edge list (whose size is the number
 of distinct keyword-page pairs, never pairs of keywords), so a page shared by
-many keywords costs one row per keyword, not a quadratic blow-up. Lineage is
+many keywords costs one row per keyword, not a quadratic blow-up. After the
+propagation step every keyword also takes its label's own label (pointer
+jumping, one equi-join on the label table), which halves the remaining
+distance along a chain each round instead of shortening it by one. Lineage is
 cut with ``checkpoint()`` into the session's checkpoint folder; without one
 configured, each round is persisted instead (a lost executor then recomputes
 from the edges rather than from the last checkpoint).
@@ -24,8 +27,8 @@ from pyspark.sql import functions as F
 from rankscope.session import has_checkpoint_dir
 
 
-def connected_keywords(edges: DataFrame, max_rounds: int = 100,
-                       checkpoint_every: int = 1) -> DataFrame:
+def connected_keywords(edges: DataFrame, max_rounds: int = 1000,
+                       checkpoint_every: int = 1, report_rounds: bool = False):
     """Component label per (domain, keyword) for ``edges`` (domain, keyword, page).
 
     Returns (domain, keyword, cluster) where cluster is the smallest keyword
@@ -37,8 +40,8 @@ def connected_keywords(edges: DataFrame, max_rounds: int = 100,
     for round_no in range(1, max_rounds + 1):
         page_label = (edges.join(labels, ["domain", "keyword"])
                       .groupBy("domain", "page").agg(F.min("label").alias("label")))
-        new_labels = (edges.join(page_label, ["domain", "page"])
-                      .groupBy("domain", "keyword").agg(F.min("label").alias("label")))
+        new_labels = _jump(edges.join(page_label, ["domain", "page"])
+                           .groupBy("domain", "keyword").agg(F.min("label").alias("label")))
         if reliable and round_no % checkpoint_every == 0:
             new_labels = new_labels.checkpoint()
         elif not reliable:
@@ -50,9 +53,29 @@ def connected_keywords(edges: DataFrame, max_rounds: int = 100,
         labels = new_labels
         if changed == 0:
             break
+    if report_rounds:
+        return round_no
     return labels.withColumnRenamed("label", "cluster")
 
 
+def _jump(labels: DataFrame) -> DataFrame:
+    """Each keyword takes the smaller of its label and its label's label.
+
+    A label is always a keyword of the same domain and component, so this
+    never merges components; it only shortens the way to the minimum.
+    """
+    hop = labels.select("domain", F.col("keyword").alias("label"),
+                        F.col("label").alias("label_of_label"))
+    return (labels.join(hop, ["domain", "label"], "left")
+            .select("domain", "keyword",
+                    F.least("label", F.coalesce("label_of_label", "label")).alias("label")))
+
+
+def rounds_needed(edges: DataFrame) -> int:
+    """Rounds label propagation takes on ``edges`` (for sizing and tests)."""
+    return connected_keywords(edges, report_rounds=True)
+
+
 def keyword_page_clusters(edges: DataFrame) -> DataFrame:
     """(domain, keyword, cluster, cluster_size, pages) for every keyword."""
     edges = edges.select("domain", "keyword", "page").distinct()

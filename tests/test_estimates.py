@@ -111,3 +111,13 @@ def test_clusters_match_union_find(spark, monkeypatch, reliable):
         for d, k in kws:
             expected[(d, k)] = (min(x[1] for x in kws), len(kws), len(pages))
     assert got == expected
+
+
+def test_long_chain_converges_in_few_rounds(spark):
+    # A made-up chain of 64 keywords, each sharing one page with the next.
+    edges = [("d", f"k{i:03d}", f"p{i}") for i in range(64)] + \
+            [("d", f"k{i + 1:03d}", f"p{i}") for i in range(63)]
+    df = spark.createDataFrame(edges, "domain string, keyword string, page string")
+    rows = clusters.keyword_page_clusters(df).collect()
+    assert {r.cluster for r in rows} == {"k000"} and {r.cluster_size for r in rows} == {64}
+    assert clusters.rounds_needed(df) <= 12
