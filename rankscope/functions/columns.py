@@ -29,6 +29,11 @@ def as_date(value: str | dt.date) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
 
 
+def ntz(value: dt.datetime) -> Column:
+    """A zoneless timestamp literal, independent of the session time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def on_day(ts: str | Column, day: str | dt.date) -> Column:
     """``ts`` falls on the calendar day ``day``.
 
@@ -37,8 +42,7 @@ def on_day(ts: str | Column, day: str | dt.date) -> Column:
     """
     col = F.col(ts) if isinstance(ts, str) else ts
     start = dt.datetime.combine(as_date(day), dt.time())
-    return (col >= F.lit(start).cast("timestamp_ntz")) & (
-        col < F.lit(start + dt.timedelta(days=1)).cast("timestamp_ntz"))
+    return (col >= ntz(start)) & (col < ntz(start + dt.timedelta(days=1)))
 
 
 def between_days(day: str | Column, start: str | dt.date, end: str | dt.date) -> Column:

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankscope.functions.columns import KEY, as_date, safe_ratio
+from rankscope.functions.columns import KEY, as_date, ntz, safe_ratio
 from rankscope.functions.facts import current_facts
 from rankscope.operators import collect
 from rankscope.sources import watchlists as wl
@@ -30,7 +30,7 @@ def collect_run(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE,
     day = as_date(run_date)
     checked_at = dt.datetime.combine(day, dt.time.fromisoformat(at))
     entries = wl.current_entries(watch_docs(spark, data_dir),
-                                 as_of=F.lit(checked_at).cast("timestamp_ntz"))
+                                 as_of=ntz(checked_at))
     start = day - dt.timedelta(days=collect.PERIOD_START_DAYS)
     end = day - dt.timedelta(days=collect.PERIOD_END_DAYS)
     facts = search_facts(spark, data_dir).where(F.col("day").between(F.lit(start), F.lit(end)))
@@ -39,7 +39,7 @@ def collect_run(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE,
     return checked.select(
         "account", *KEY, "volume", "position", "clicks", "impressions", "ctr",
         F.lit(start).alias("period_start"), F.lit(end).alias("period_end"),
-        F.lit(checked_at).cast("timestamp_ntz").alias("checked_at"), "outcome")
+        ntz(checked_at).alias("checked_at"), "outcome")
 
 
 def collect_backfill(spark: SparkSession, data_dir: str, first: str = BACKFILL_FIRST,

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rankscope.functions.columns import safe_ratio
+from rankscope.functions.columns import ntz, safe_ratio
 from rankscope.functions.facts import fact_is_valid, latest_versions
 from rankscope.sinks.tables import overwrite_partitions
 
@@ -149,9 +149,9 @@ class WatermarkDaily:
         current = read_current(self.spark, self.admitted)
         bound = F.date_add("day", ADMIT_DAYS).cast("timestamp_ntz")
         if upto is not None:
-            current = current.where(bound <= F.lit(upto))
+            current = current.where(bound <= ntz(upto))
         if after is not None:
-            newly = bound > F.lit(after)
+            newly = bound > ntz(after)
             if touched:
                 newly = newly | F.col("day").isin(list(touched))
             current = current.where(newly)
