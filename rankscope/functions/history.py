@@ -57,11 +57,17 @@ def check_on(rankings: DataFrame, day: str | dt.date) -> DataFrame:
     return latest_per_key(rankings.where(on_day("checked_at", day)))
 
 
-def latest_check(rankings: DataFrame) -> DataFrame:
-    """Rows of the latest check: ``checked_at`` equal to its global maximum.
-
-    The maximum is an uncorrelated scalar subquery, computed once from the
-    single ``checked_at`` column; exact repeated rows count once.
+def latest_check(rankings: DataFrame, by: str = "checked_at") -> DataFrame:
+    """Rows of the latest check; exact repeated rows count once.
+
+    With ``by="checked_at"`` the latest check is every row whose check time
+    equals the global maximum (an uncorrelated scalar subquery over one
+    column). With ``by="run_date"`` (histories written partitioned by run
+    date) it is every row of the newest run date, which also prunes the scan
+    to that one partition, and keeps rows of one run stamped in different
+    seconds together.
     """
-    newest = rankings.select(F.max("checked_at")).scalar()
-    return rankings.where(F.col("checked_at") == newest).dropDuplicates()
+    if by not in ("checked_at", "run_date"):
+        raise ValueError(f"latest check by {by!r}; expected checked_at or run_date")
+    newest = rankings.select(F.max(by)).scalar()
+    return rankings.where(F.col(by) == newest).dropDuplicates()

@@ -31,18 +31,18 @@ def newest_slice(history: DataFrame, n: int) -> DataFrame:
     return history.where(F.col("checked_at") >= cutoff)
 
 
-def latest_rankings(history: DataFrame) -> DataFrame:
+def latest_rankings(history: DataFrame, by: str = "checked_at") -> DataFrame:
     """All rows of the latest check, best position first."""
-    return (latest_check(history)
+    return (latest_check(history, by)
             .select(store_label().alias("store"), *KEY, "position", "impressions",
                     "clicks", (F.col("ctr") * 100).alias("ctr_percent"),
                     F.to_date("checked_at").alias("date"))
             .orderBy("position", *_key_asc()))
 
 
-def best_performers(history: DataFrame, n: int = 10) -> DataFrame:
+def best_performers(history: DataFrame, n: int = 10, by: str = "checked_at") -> DataFrame:
     """The ``n`` best-placed rows of the latest check across all stores."""
-    return (latest_check(history)
+    return (latest_check(history, by)
             .orderBy(F.col("position").asc(), *_key_asc(), F.col("impressions").desc(),
                      F.col("clicks").desc())
             .limit(n)
@@ -50,9 +50,10 @@ def best_performers(history: DataFrame, n: int = 10) -> DataFrame:
                     "clicks", (F.col("ctr") * 100).alias("ctr_percent")))
 
 
-def worst_performers(history: DataFrame, threshold: float = 10.0) -> DataFrame:
+def worst_performers(history: DataFrame, threshold: float = 10.0,
+                     by: str = "checked_at") -> DataFrame:
     """Rows of the latest check placed strictly below ``threshold``, worst first."""
-    return (latest_check(history)
+    return (latest_check(history, by)
             .where(F.col("position") > threshold)
             .select(store_label().alias("store"), *KEY, "position", "impressions", "clicks")
             .orderBy(F.col("position").desc(), *_key_asc()))
@@ -84,10 +85,10 @@ def _overview_aggs():
             F.avg(F.col("ctr") * 100).alias("avg_ctr_percent")]
 
 
-def store_overview(history: DataFrame) -> DataFrame:
+def store_overview(history: DataFrame, by: str = "checked_at") -> DataFrame:
     """Per store in the latest check: counts, plain mean/best/worst position,
     totals and the plain mean CTR in percent."""
-    return (latest_check(history).groupBy("domain").agg(*_overview_aggs())
+    return (latest_check(history, by).groupBy("domain").agg(*_overview_aggs())
             .select(store_label().alias("store"), "domain", "keywords", "avg_position",
                     "best_position", "worst_position", "total_impressions",
                     "total_clicks", "avg_ctr_percent")
@@ -111,9 +112,9 @@ def keyword_history(history: DataFrame, domain: str, keyword: str) -> DataFrame:
             .orderBy(F.col("checked_at").desc(), "country"))
 
 
-def store_latest(history: DataFrame, domain: str) -> DataFrame:
+def store_latest(history: DataFrame, domain: str, by: str = "checked_at") -> DataFrame:
     """One domain's rows in the latest check of the whole table, best first."""
-    return (latest_check(history).where(F.col("domain") == domain)
+    return (latest_check(history, by).where(F.col("domain") == domain)
             .select("keyword", "country", "position", "clicks", "impressions", "ctr")
             .orderBy("position", "keyword", "country"))
 
@@ -167,19 +168,20 @@ def history_export_rows(history: DataFrame) -> DataFrame:
             .orderBy(F.col("checked_at").desc(), "domain", "keyword"))
 
 
-def latest_entries(history: DataFrame) -> DataFrame:
+def latest_entries(history: DataFrame, by: str = "checked_at") -> DataFrame:
     """Keys present in the latest check (one row per key)."""
-    return latest_per_key(latest_check(history)).select(*KEY)
+    return latest_per_key(latest_check(history, by)).select(*KEY)
 
 
-def striking_distance(history: DataFrame, best: float = 3.0, worst: float = 20.0) -> DataFrame:
+def striking_distance(history: DataFrame, best: float = 3.0, worst: float = 20.0,
+                      by: str = "checked_at") -> DataFrame:
     """Keys of the latest check just off the top: position above ``best`` and
     at most ``worst``, biggest search volume first.
 
     These are the keywords where a small gain moves traffic most, so they
     head the list of pages to work on.
     """
-    return (latest_check(history)
+    return (latest_check(history, by)
             .where((F.col("position") > best) & (F.col("position") <= worst))
             .select(store_label().alias("store"), *KEY, "volume", "position", "impressions",
                     "clicks", (F.col("ctr") * 100).alias("ctr_percent"))

@@ -56,8 +56,8 @@ def diff_gone(spark: SparkSession, data_dir: str, old_day: str = OLD_DAY,
 
 
 def diff_unchanged(spark: SparkSession, data_dir: str, old_day: str = OLD_DAY,
-                   new_day: str = NEW_DAY) -> DataFrame:
-    return diff_ops.diff_unchanged(_diff(spark, data_dir, old_day, new_day, verbose=True))
+                   new_day: str = NEW_DAY, sort: str = "change") -> DataFrame:
+    return diff_ops.diff_unchanged(_diff(spark, data_dir, old_day, new_day, verbose=True), sort)
 
 
 def diff_summary(spark: SparkSession, data_dir: str, old_day: str = OLD_DAY,
@@ -80,13 +80,14 @@ def two_latest_days(history: DataFrame) -> tuple:
     return newest, previous
 
 
-def diff_latest(spark: SparkSession, data_dir: str, min_change: float = 1.0) -> DataFrame:
-    """The default comparison between the two most recent check dates."""
+def diff_latest(spark: SparkSession, data_dir: str, min_change: float = 1.0,
+                verbose: bool = False, domain: str | None = None) -> DataFrame:
+    """The comparison between the two most recent check dates (same options)."""
     history = rankings(spark, data_dir)
     newest, previous = two_latest_days(history)
     new = latest_per_key(history.where(_within_day("checked_at", newest)))
     old = latest_per_key(history.where(_within_day("checked_at", previous)))
-    return diff_ops.snapshot_diff(old, new, min_change=min_change)
+    return diff_ops.snapshot_diff(old, new, min_change=min_change, verbose=verbose, domain=domain)
 
 
 def _within_day(ts: str, day: Column) -> Column:

@@ -154,3 +154,20 @@ def test_rank_drop_alerts_needs_strict_increase(spark):
     alerts = trends.rank_drop_alerts(spark.createDataFrame(rows, COLS)).collect()
     assert [(r.keyword, r.start_position, r.end_position, r.drop) for r in alerts] == [
         ("down", 3.0, 7.0, 4.0)]
+
+
+def test_latest_check_by_run_date_keeps_a_run_together(spark):
+    # A made-up run whose rows were stamped one second apart, as a per-keyword
+    # collector does; by check time only the last second's row is "latest".
+    rows = [(S, "foam", "svk", 10, 3.0, 1, 10, 0.1, None, None, dt.datetime(2025, 9, 1, 7, 0, 0),
+             dt.date(2025, 9, 1)),
+            (S, "wire", "svk", 10, 4.0, 1, 10, 0.1, None, None, dt.datetime(2025, 9, 1, 7, 0, 1),
+             dt.date(2025, 9, 1)),
+            (S, "tape", "svk", 10, 5.0, 1, 10, 0.1, None, None, dt.datetime(2025, 8, 28, 7, 0, 0),
+             dt.date(2025, 8, 28))]
+    history = spark.createDataFrame(rows, COLS + ", run_date date")
+    assert [r.keyword for r in reports.latest_rankings(history).collect()] == ["wire"]
+    by_run = reports.latest_rankings(history, by="run_date").collect()
+    assert [r.keyword for r in by_run] == ["foam", "wire"]
+    with pytest.raises(ValueError):
+        reports.latest_rankings(history, by="day")
