@@ -32,8 +32,8 @@ def _grid_sums(rows: DataFrame, grid: list[float]) -> list[tuple[float, float]]:
     return [(row[f"sxy{i}"], row[f"sxx{i}"]) for i in range(len(grid))]
 
 
-def fit_power_law(rows: DataFrame, b_max: float = 6.0, points: int = 41,
-                  rounds: int = 4) -> tuple[float, float, float]:
+def fit_power_law(rows: DataFrame, b_max: float = 6.0, points: int = 11,
+                  rounds: int = 8) -> tuple[float, float, float]:
     """Fit ``a`` and ``b`` on rows with ``position``, ``impressions``, ``clicks``.
 
     Returns ``(a, b, wsse)`` where ``wsse`` is the minimum weighted error
