@@ -86,10 +86,15 @@ def facts_arrival_lag(facts: DataFrame, lag_days: int = 3) -> DataFrame:
 
 
 def facts_load_audit(facts: DataFrame, late_after_days: int = 3) -> DataFrame:
-    """Per load date: rows, distinct rows, revisions, late and invalid rows."""
+    """Per load date: rows, distinct rows, revisions, late and invalid rows.
+
+    Rows are clustered by the natural key once; the exact de-duplication
+    and the first load per key then share that exchange. The natural key
+    includes page and device, so no cluster is large.
+    """
     load_date = F.to_date("loaded_at")
     per_load = facts.groupBy(load_date.alias("load_date")).agg(F.count("*").alias("rows"))
-    distinct = facts.dropDuplicates()
+    distinct = facts.repartition(*FACT_KEY).dropDuplicates()
     first_load = F.min("loaded_at").over(Window.partitionBy(*FACT_KEY))
     flagged = (distinct.withColumn("_first", first_load)
                .withColumn("load_date", load_date))
