@@ -17,8 +17,9 @@ store without entries; a blank volume means 0. Anything else rejects the
 whole document.
 
 Plain scalars resolve as in YAML 1.2's core schema: only ``true``/``false``
-are booleans and dates stay text, so keywords such as ``no`` or ``on`` are
-kept as written.
+are booleans, integers and floats take their plain decimal (or 0o/0x) forms,
+and dates stay text, so keywords such as ``no``, ``on``, ``1:20`` or
+``1_000`` are kept as written.
 """
 
 from __future__ import annotations
@@ -30,18 +31,38 @@ import yaml
 
 
 class _CoreLoader(yaml.SafeLoader):
-    """SafeLoader without YAML 1.1's yes/no/on/off booleans and timestamps."""
+    """SafeLoader resolving plain scalars by the YAML 1.2 core schema."""
 
 
+_REPLACED = ("tag:yaml.org,2002:bool", "tag:yaml.org,2002:timestamp",
+             "tag:yaml.org,2002:int", "tag:yaml.org,2002:float")
 _CoreLoader.yaml_implicit_resolvers = {
-    first: [(tag, rx) for tag, rx in resolvers
-            if tag not in ("tag:yaml.org,2002:bool", "tag:yaml.org,2002:timestamp")]
+    first: [(tag, rx) for tag, rx in resolvers if tag not in _REPLACED]
     for first, resolvers in yaml.SafeLoader.yaml_implicit_resolvers.items()
 }
+# YAML 1.2 core schema forms of booleans, integers and floats.
 _CoreLoader.add_implicit_resolver(
     "tag:yaml.org,2002:bool",
     re.compile(r"^(?:true|True|TRUE|false|False|FALSE)$"),
     list("tTfF"))
+_CoreLoader.add_implicit_resolver(
+    "tag:yaml.org,2002:int",
+    re.compile(r"^(?:[-+]?[0-9]+|0o[0-7]+|0x[0-9a-fA-F]+)$"),
+    list("-+0123456789"))
+_CoreLoader.add_implicit_resolver(
+    "tag:yaml.org,2002:float",
+    re.compile(r"^(?:[-+]?(?:\.[0-9]+|[0-9]+(?:\.[0-9]*)?)(?:[eE][-+]?[0-9]+)?"
+               r"|[-+]?\.(?:inf|Inf|INF)|\.(?:nan|NaN|NAN))$"),
+    list("-+.0123456789"))
+
+
+def _core_int(loader, node):
+    """Integers as YAML 1.2 reads them: decimal (leading zeros allowed), 0o, 0x."""
+    text = loader.construct_scalar(node)
+    return int(text, 0) if text[:2] in ("0o", "0x") else int(text)
+
+
+_CoreLoader.add_constructor("tag:yaml.org,2002:int", _core_int)
 
 
 class WatchlistError(ValueError):

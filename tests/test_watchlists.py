@@ -101,3 +101,15 @@ def test_stats_count_empty_stores(spark):
     entries = watchlist_jobs.watchlist_load(spark, folder)
     assert sum(r.keywords for r in stats) == entries.count()
     assert sum(r.empty_stores for r in stats) >= 1
+
+
+def test_plain_scalars_follow_the_core_schema():
+    # Made-up keywords that YAML 1.1 would read as booleans, numbers or dates.
+    body = ("stores:\n  - domain: a\n    country: b\n    keywords:\n"
+            "      - keyword: on\n        volume: 017\n"
+            "      - keyword: 1:20\n        volume: 0x10\n"
+            "      - keyword: 2025-01-01\n        volume: +5\n"
+            "      - keyword: 1_000\n")
+    entries = parse_watchlist(body)[0]["keywords"]
+    assert entries == [{"keyword": "on", "volume": 17}, {"keyword": "1:20", "volume": 16},
+                       {"keyword": "2025-01-01", "volume": 5}, {"keyword": "1_000", "volume": 0}]
