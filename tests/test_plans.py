@@ -75,3 +75,24 @@ def test_no_python_outside_yaml_parsing(spark, folder, job):
 def test_yaml_parsing_is_arrow_batched(spark, folder):
     text = plan(watchlist_jobs.watchlist_load(spark, folder))
     assert "MapInPandas" in text or "MapInArrow" in text
+
+
+def test_latest_check_by_run_date_prunes_partitions(spark, scratch_dir):
+    import datetime as dt
+
+    from rankscope.operators import reports
+
+    # Made-up history rows for three run dates, written partitioned by run date.
+    rows = [("sc-domain:a.example", f"k{i}", "svk", 10, 3.0 + i, 1, 10, 0.1, None, None,
+             dt.datetime(2025, 5, d, 7), dt.date(2025, 5, d)) for i, d in enumerate((1, 5, 8))]
+    schema = ("domain string, keyword string, country string, volume bigint, position double, "
+              "clicks bigint, impressions bigint, ctr double, period_start date, "
+              "period_end date, checked_at timestamp_ntz, run_date date")
+    path = os.path.join(scratch_dir, "history")
+    spark.createDataFrame(rows, schema).write.partitionBy("run_date").parquet(path)
+    history = spark.read.parquet(path)
+    report = reports.latest_rankings(history, by="run_date")
+    text = plan(report)
+    assert "PartitionFilters: [isnotnull(run_date" in text
+    assert "Subquery" in text.split("PartitionFilters:")[1].split("\n")[0]
+    assert [r.keyword for r in report.collect()] == ["k2"]
