@@ -201,3 +201,30 @@ def test_watchlist_stats_and_changes(spark, dataset):
                     expected.add((path, doc_id, at, *key, "volume", old[key], new[key]))
     got = {tuple(r) for r in watchlist_jobs.watchlist_changes(spark, folder).collect()}
     assert got == expected
+
+
+def test_no_data_reasons(spark, dataset):
+    folder, con, docs = dataset
+    con.register("entries", _entries(docs))
+    sql = """WITH f AS (SELECT *, row_number() OVER (PARTITION BY account, domain, keyword, country
+                                                  ORDER BY si, ki) AS rn FROM entries),
+    latest AS (SELECT DISTINCT domain, keyword, country FROM rankings
+               WHERE checked_at = (SELECT max(checked_at) FROM rankings)),
+    missing AS (SELECT account, domain, keyword, country, volume FROM f
+                WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM latest l WHERE l.domain = f.domain
+                      AND l.keyword = f.keyword AND l.country = f.country)),
+    d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY response_id) AS k
+                         FROM check_responses) x WHERE k = 1),
+    o AS (SELECT *, CASE WHEN error IS NOT NULL OR body IS NULL OR NOT json_valid(body) THEN 'error'
+                         WHEN coalesce(json_array_length(json_extract(body, '$.rows')), 0) = 0
+                         THEN 'no_data' ELSE 'ok' END AS outcome,
+                 row_number() OVER (PARTITION BY account, domain, keyword, country
+                                    ORDER BY requested_at DESC, response_id DESC) AS r
+          FROM d)
+    SELECT m.account, m.domain, m.keyword, m.country, m.volume,
+           coalesce(o.outcome, 'not_collected') AS reason, o.requested_at AS last_requested_at,
+           o.error AS last_error
+    FROM missing m LEFT JOIN o ON o.r = 1 AND o.account = m.account AND o.domain = m.domain
+      AND o.keyword = m.keyword AND o.country = m.country"""
+    missing, extra = compare(watchlist_jobs.no_data_reasons(spark, folder), con, sql)
+    assert not missing and not extra
