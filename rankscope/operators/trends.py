@@ -117,18 +117,20 @@ def check_date_pairs(daily: DataFrame) -> DataFrame:
 def diff_series(history: DataFrame, min_change: float = 1.0) -> DataFrame:
     """Run-over-run change counts per store for every pair of consecutive dates.
 
-    Each (key, date) row is routed to the pair where it is the new side and
-    the pair where it is the old side; one full outer join per pair then
-    classifies keys, and one aggregate counts them per store.
+    Each (key, date) row is routed, in one join with the small table of date
+    pairs, to the pair where it is the new side and the pair where it is the
+    old side. One aggregate per (pair, key) then puts both sides of a key
+    together, which classifies it as a full outer join would, and a second
+    aggregate counts the classes per store.
     """
     daily = per_key_and_date(history)
     pairs = check_date_pairs(daily)
-    cols = [*KEY, "volume", "position", "clicks", "impressions", "checked_at"]
-    as_new = daily.join(pairs, daily.check_date == pairs.new_date).select(
-        "old_date", "new_date", *cols)
-    as_old = daily.join(pairs, daily.check_date == pairs.old_date).select(
-        "old_date", "new_date", *cols)
-    diff = _paired_diff(as_old, as_new, min_change)
+    sides = F.array(
+        F.struct(F.col("old_date").alias("route_date"), F.lit(False).alias("is_new")),
+        F.struct(F.col("new_date").alias("route_date"), F.lit(True).alias("is_new")))
+    routes = pairs.select("old_date", "new_date", F.inline(sides))
+    routed = daily.join(routes, daily.check_date == routes.route_date)
+    diff = _paired_diff(routed, min_change)
     status = F.col("status")
     return (diff.groupBy("domain", "old_date", "new_date").agg(
         F.count_if(status == "improved").alias("improved"),
@@ -137,14 +139,19 @@ def diff_series(history: DataFrame, min_change: float = 1.0) -> DataFrame:
         F.count_if(status == "gone").alias("gone")))
 
 
-def _paired_diff(old: DataFrame, new: DataFrame, min_change: float) -> DataFrame:
-    """``snapshot_diff`` for many (old_date, new_date) pairs at once."""
+def _paired_diff(routed: DataFrame, min_change: float) -> DataFrame:
+    """``snapshot_diff`` statuses for many (old_date, new_date) pairs at once.
+
+    ``routed`` holds at most one old-side and one new-side row per pair and
+    key (one row per key and check date), flagged by ``is_new``.
+    """
     pair = ["old_date", "new_date"]
-    o = old.select(*pair, *KEY, F.col("position").alias("o_position"),
-                   F.lit(True).alias("o_seen"))
-    n = new.select(*pair, *KEY, F.col("position").alias("n_position"),
-                   F.lit(True).alias("n_seen"))
-    j = o.join(n, [*pair, *KEY], "full")
+    is_new = F.col("is_new")
+    j = routed.groupBy(*pair, *KEY).agg(
+        F.max(F.when(~is_new, F.col("position"))).alias("o_position"),
+        F.max(F.when(~is_new, F.lit(True))).alias("o_seen"),
+        F.max(F.when(is_new, F.col("position"))).alias("n_position"),
+        F.max(F.when(is_new, F.lit(True))).alias("n_seen"))
     change = exact_change("o_position", "n_position")
     threshold = F.lit(min_change).cast("decimal(12,2)")
     status = (F.when(F.col("n_seen").isNull(), "gone")
