@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankscope.llm import (decontamination, quality, repetition, sharding, simhash, source_mixing,
-                           token_counts, toxicity)
+from rankscope.llm import (decontamination, quality, repetition, secret_scan, sharding, simhash,
+                           source_mixing, suffix_dedup, token_counts, toxicity)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,11 +43,21 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return repetition.with_quality_rules(table(spark, data_dir, "documents"), keep=["doc_id"])
 
 
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passwords, keys and other secrets in every document, by known forms and by randomness."""
+    return secret_scan.secret_spans(table(spark, data_dir, "documents"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document that lie in benchmark passages of ten words, and from which items."""
     return decontamination.contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur more than once."""
+    return suffix_dedup.removed_bytes(table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprint of every document and the group of near copies it belongs to."""
     return simhash.near_duplicates(table(spark, data_dir, "documents"))
