@@ -74,6 +74,8 @@ def _volume(value) -> int:
         return 0
     if isinstance(value, bool) or not isinstance(value, int):
         raise WatchlistError(f"volume is not an integer: {value!r}")
+    if not -2**63 <= value < 2**63:
+        raise WatchlistError("volume is out of range")
     return value
 
 
@@ -86,6 +88,8 @@ def parse_watchlist(body: str) -> list[dict]:
         doc = yaml.load(body, Loader=_CoreLoader)
     except yaml.YAMLError as exc:
         raise WatchlistError(f"invalid YAML: {str(exc).splitlines()[0]}") from exc
+    except Exception as exc:  # tags and nesting that the parser cannot build values from
+        raise WatchlistError(f"invalid YAML value: {type(exc).__name__}") from exc
     if not isinstance(doc, dict) or not isinstance(doc.get("stores"), list):
         raise WatchlistError("top level has no stores list")
     stores = []

@@ -20,6 +20,8 @@ from the edges rather than from the last checkpoint).
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +29,8 @@ from pyspark.sql import functions as F
 from rankscope.session import has_checkpoint_dir
 
 
-def connected_keywords(edges: DataFrame, max_rounds: int = 1000,
-                       checkpoint_every: int = 1, report_rounds: bool = False):
+def connected_keywords(edges: DataFrame, checkpoint_every: int = 1,
+                       report_rounds: bool = False):
     """Component label per (domain, keyword) for ``edges`` (domain, keyword, page).
 
     Returns (domain, keyword, cluster) where cluster is the smallest keyword
@@ -37,7 +39,7 @@ def connected_keywords(edges: DataFrame, max_rounds: int = 1000,
     edges = edges.select("domain", "keyword", "page").distinct()
     labels = edges.select("domain", "keyword", F.col("keyword").alias("label")).distinct()
     reliable = has_checkpoint_dir(edges.sparkSession)
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         page_label = (edges.join(labels, ["domain", "keyword"])
                       .groupBy("domain", "page").agg(F.min("label").alias("label")))
         new_labels = _jump(edges.join(page_label, ["domain", "page"])
@@ -83,5 +85,6 @@ def keyword_page_clusters(edges: DataFrame) -> DataFrame:
     sizes = labels.groupBy("domain", "cluster").agg(F.count("*").alias("cluster_size"))
     pages = (edges.join(labels, ["domain", "keyword"])
              .groupBy("domain", "cluster").agg(F.countDistinct("page").alias("pages")))
-    return (labels.join(sizes, ["domain", "cluster"]).join(pages, ["domain", "cluster"])
+    per_cluster = sizes.join(pages, ["domain", "cluster"])
+    return (labels.join(per_cluster, ["domain", "cluster"])
             .select("domain", "keyword", "cluster", "cluster_size", "pages"))

@@ -11,8 +11,8 @@ For a fixed ``b`` the best ``a`` has a closed form, ``a = Sxy / Sxx`` with
 ``Syy - Sxy**2 / Sxx``. So the fit is a one-dimensional search over ``b``.
 Each search step evaluates a grid of ``b`` values in *one* distributed
 aggregate (two sums per grid point); the grid then narrows around the best
-point. The data is scanned once per step, and only a few dozen numbers reach
-the driver.
+point. Facts are first summed by exact position, so a step scans few rows, and
+only a few dozen numbers reach the driver.
 """
 
 from __future__ import annotations
@@ -32,21 +32,27 @@ def _grid_sums(rows: DataFrame, grid: list[float]) -> list[tuple[float, float]]:
     return [(row[f"sxy{i}"], row[f"sxx{i}"]) for i in range(len(grid))]
 
 
-def fit_power_law(rows: DataFrame, b_max: float = 6.0, points: int = 11,
-                  rounds: int = 8) -> tuple[float, float, float]:
-    """Fit ``a`` and ``b`` on rows with ``position``, ``impressions``, ``clicks``.
+def by_position(rows: DataFrame) -> DataFrame:
+    """Facts summed by exact position; the fit needs no more than these sums."""
+    return rows.groupBy("position").agg(
+        F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"),
+        F.sum(F.col("clicks") * F.col("clicks") / F.col("impressions")).alias("syy"))
 
+
+def fit_power_law(rows: DataFrame, points: int = 11, rounds: int = 8) -> tuple[float, float, float]:
+    """Fit ``a`` and ``b`` on sums by position (see ``by_position``).
+
+    The searched range of ``b`` doubles until the best point lies inside it.
     Returns ``(a, b, wsse)`` where ``wsse`` is the minimum weighted error
     divided by the total impressions.
     """
-    base = rows.agg(F.sum(F.col("clicks") * F.col("clicks") / F.col("impressions")).alias("syy"),
-                    F.sum("impressions").alias("w")).first()
+    base = rows.agg(F.sum("syy").alias("syy"), F.sum("impressions").alias("w")).first()
     syy, total = float(base["syy"] or 0.0), float(base["w"] or 0.0)
     if total <= 0:
         return (None, None, None)
-    lo, hi = 0.0, b_max
+    lo, hi = 0.0, 6.0
     best = (float("inf"), 0.0, 0.0)
-    for _ in range(rounds):
+    while rounds:
         step = (hi - lo) / (points - 1)
         grid = [lo + i * step for i in range(points)]
         for b, (sxy, sxx) in zip(grid, _grid_sums(rows, grid)):
@@ -55,7 +61,11 @@ def fit_power_law(rows: DataFrame, b_max: float = 6.0, points: int = 11,
             err = syy - sxy * sxy / sxx
             if err < best[0]:
                 best = (err, b, sxy / sxx)
+        if best[1] == hi:
+            lo, hi = hi - step, 2 * hi
+            continue
         lo, hi = max(0.0, best[1] - step), best[1] + step
+        rounds -= 1
     err, b, a = best
     return (a, b, max(err, 0.0) / total)
 
@@ -63,10 +73,10 @@ def fit_power_law(rows: DataFrame, b_max: float = 6.0, points: int = 11,
 def ctr_curve_fit(spark: SparkSession, facts: DataFrame) -> DataFrame:
     """One row (a, b, wsse) fitted on the given current fact rows.
 
-    The three needed columns are persisted once, because every search step
-    scans them again.
+    The sums by position are persisted once, because every search step scans
+    them again.
     """
-    rows = facts.select("position", "impressions", "clicks").persist(StorageLevel.MEMORY_AND_DISK)
+    rows = by_position(facts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         a, b, wsse = fit_power_law(rows)
     finally:

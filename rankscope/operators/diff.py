@@ -126,6 +126,12 @@ def diff_gone(diff: DataFrame) -> DataFrame:
             .orderBy(F.col("volume").desc(), *[F.col(c).asc() for c in KEY]))
 
 
+def _exact_mean(chosen: Column, change: Column) -> Column:
+    """Mean of 2-decimal changes: an exact sum, divided once."""
+    total = F.sum(F.when(chosen, change.cast("decimal(12,2)"))).cast("double")
+    return F.try_divide(total, F.count_if(chosen))
+
+
 def diff_summary(diff: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Counts per class and the mean gain and mean drop (both positive).
 
@@ -138,9 +144,7 @@ def diff_summary(diff: DataFrame, by: list[str] | None = None) -> DataFrame:
         F.count_if(status == "declined").alias("declined"),
         F.count_if(status == "new").alias("new"),
         F.count_if(status == "gone").alias("gone"),
-        F.avg(F.when(status == "improved", F.col("change").cast("decimal(12,2)")))
-        .cast("double").alias("mean_improvement"),
-        F.avg(F.when(status == "declined", -F.col("change").cast("decimal(12,2)")))
-        .cast("double").alias("mean_decline"),
+        _exact_mean(status == "improved", F.col("change")).alias("mean_improvement"),
+        _exact_mean(status == "declined", -F.col("change")).alias("mean_decline"),
     ]
     return diff.groupBy(*(by or [])).agg(*aggs)

@@ -48,11 +48,17 @@ def position_forecast(history: DataFrame, alpha: float = 0.25, trend_window: int
                          "checks_used")
 
 
+# Positions, and logarithms of clicks and impressions, vary by this much at least.
+LEAST_SPREAD = 0.25
+
+
 def _flag(scored: DataFrame, when_col: str, metrics: list[str], z_threshold: float,
           min_history: int, source: str) -> DataFrame:
     flags = []
     for name in metrics:
-        z = F.try_divide(F.col(f"_{name}") - F.col(f"_{name}_mean"), F.col(f"_{name}_sd"))
+        # A key that never moved has no spread; its first move still counts as one.
+        spread = F.greatest(F.col(f"_{name}_sd"), F.lit(LEAST_SPREAD))
+        z = (F.col(f"_{name}") - F.col(f"_{name}_mean")) / spread
         flags.append(F.struct(F.lit(name).alias("metric"),
                               F.col(name).cast("double").alias("value"),
                               F.col(f"_{name}_mean").alias("expected"), z.alias("z")))

@@ -35,34 +35,43 @@ def snapshot_diff(spark: SparkSession, data_dir: str, old_day: str = OLD_DAY,
 
 def diff_improvements(spark: SparkSession, data_dir: str, old_day: str = OLD_DAY,
                       new_day: str = NEW_DAY, min_change: float = 1.0,
-                      sort: str = "change") -> DataFrame:
-    return diff_ops.diff_improvements(_diff(spark, data_dir, old_day, new_day, min_change), sort)
+                      sort: str = "change",
+                      domain: str | None = None) -> DataFrame:
+    return diff_ops.diff_improvements(
+        _diff(spark, data_dir, old_day, new_day, min_change, domain=domain), sort)
 
 
 def diff_declines(spark: SparkSession, data_dir: str, old_day: str = OLD_DAY,
                   new_day: str = NEW_DAY, min_change: float = 1.0,
-                  sort: str = "change") -> DataFrame:
-    return diff_ops.diff_declines(_diff(spark, data_dir, old_day, new_day, min_change), sort)
+                  sort: str = "change",
+                      domain: str | None = None) -> DataFrame:
+    return diff_ops.diff_declines(
+        _diff(spark, data_dir, old_day, new_day, min_change, domain=domain), sort)
 
 
 def diff_new(spark: SparkSession, data_dir: str, old_day: str = OLD_DAY,
-             new_day: str = NEW_DAY) -> DataFrame:
-    return diff_ops.diff_new(_diff(spark, data_dir, old_day, new_day))
+             new_day: str = NEW_DAY,
+             domain: str | None = None) -> DataFrame:
+    return diff_ops.diff_new(_diff(spark, data_dir, old_day, new_day, domain=domain))
 
 
 def diff_gone(spark: SparkSession, data_dir: str, old_day: str = OLD_DAY,
-              new_day: str = NEW_DAY) -> DataFrame:
-    return diff_ops.diff_gone(_diff(spark, data_dir, old_day, new_day))
+              new_day: str = NEW_DAY,
+             domain: str | None = None) -> DataFrame:
+    return diff_ops.diff_gone(_diff(spark, data_dir, old_day, new_day, domain=domain))
 
 
 def diff_unchanged(spark: SparkSession, data_dir: str, old_day: str = OLD_DAY,
-                   new_day: str = NEW_DAY, sort: str = "change") -> DataFrame:
-    return diff_ops.diff_unchanged(_diff(spark, data_dir, old_day, new_day, verbose=True), sort)
+                   new_day: str = NEW_DAY, sort: str = "change",
+                      domain: str | None = None) -> DataFrame:
+    return diff_ops.diff_unchanged(
+        _diff(spark, data_dir, old_day, new_day, verbose=True, domain=domain), sort)
 
 
 def diff_summary(spark: SparkSession, data_dir: str, old_day: str = OLD_DAY,
-                 new_day: str = NEW_DAY, min_change: float = 1.0) -> DataFrame:
-    return diff_ops.diff_summary(_diff(spark, data_dir, old_day, new_day, min_change))
+                 new_day: str = NEW_DAY, min_change: float = 1.0,
+                 domain: str | None = None) -> DataFrame:
+    return diff_ops.diff_summary(_diff(spark, data_dir, old_day, new_day, min_change, domain=domain))
 
 
 def store_diff(spark: SparkSession, data_dir: str, domain: str = STORE,

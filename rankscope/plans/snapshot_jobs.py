@@ -24,7 +24,18 @@ def history_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return snap.quarantine(snapshot_lines(spark, data_dir))
+    """What the history ingest refuses: whole files (no line number) and malformed lines."""
+    refused = snap.quarantine(snapshot_lines(spark, data_dir))
+    kind = F.when(F.col("line_no").isNull(), "file").otherwise("line")
+    return refused.select("path", kind.alias("kind"), "line_no", "line")
+
+
+def lines_of_days(spark: SparkSession, data_dir: str, *days: str) -> DataFrame:
+    """Lines of the files named by the given dates; the scan filters on the file name."""
+    named = F.lit(False)
+    for day in days:
+        named = named | F.col("path").endswith(f"rankings_{day}.csv")
+    return snapshot_lines(spark, data_dir).where(named)
 
 
 def snapshot_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +68,7 @@ def change_report(spark: SparkSession, data_dir: str, old_day: str = OLD_DAY,
     Both files' rows pass through one window (per account, date and key), so
     the two sides of the comparison share a single exchange.
     """
-    lines = snapshot_lines(spark, data_dir)
+    lines = lines_of_days(spark, data_dir, old_day, new_day)
     accounts = _both_files(lines, old_day, new_day)
     rows = (snap.snapshot_rows(lines).withColumn("account", snap.account_of("path"))
             .where(F.col("run_date").isin(F.lit(old_day).cast("date"),
@@ -84,7 +95,7 @@ def keyword_compare_report(spark: SparkSession, data_dir: str, old_day: str = OL
     a keyword, plus the old rows whose keyword is missing from the new file
     (lost) and the new rows whose keyword is missing from the old one (new).
     """
-    lines = snapshot_lines(spark, data_dir)
+    lines = lines_of_days(spark, data_dir, old_day, new_day)
     accounts = _both_files(lines, old_day, new_day)
     old, new = account_files(snap.snapshot_rows(lines), old_day, new_day)
     o = (old.join(accounts, "account", "left_semi")
@@ -104,3 +115,25 @@ def keyword_compare_report_summary(report: DataFrame) -> DataFrame:
     """Per account: number of rows in each section."""
     return report.groupBy("account").pivot(
         "section", ["improved", "declined", "unchanged", "new", "lost"]).count().fillna(0)
+
+
+def _every_account(counts: DataFrame, spark: SparkSession, data_dir: str, old_day: str,
+                   new_day: str) -> DataFrame:
+    """Counts per account, with zeros for accounts whose two files show no difference."""
+    accounts = _both_files(lines_of_days(spark, data_dir, old_day, new_day), old_day, new_day)
+    whole = [c for c, kind in counts.dtypes if kind == "bigint"]
+    return accounts.join(counts, "account", "left").fillna(0, whole)
+
+
+def change_report_totals(spark: SparkSession, data_dir: str, old_day: str = OLD_DAY,
+                         new_day: str = NEW_DAY, min_change: float = 1.0) -> DataFrame:
+    """Per account with both files: counts of each class of key, mean gain and mean drop."""
+    report = change_report(spark, data_dir, old_day, new_day, min_change)
+    return _every_account(change_report_summary(report), spark, data_dir, old_day, new_day)
+
+
+def keyword_compare_report_totals(spark: SparkSession, data_dir: str, old_day: str = OLD_DAY,
+                                  new_day: str = NEW_DAY) -> DataFrame:
+    """Per account with both files: counts of moved and unchanged pairs, new and lost rows."""
+    report = keyword_compare_report(spark, data_dir, old_day, new_day)
+    return _every_account(keyword_compare_report_summary(report), spark, data_dir, old_day, new_day)

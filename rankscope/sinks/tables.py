@@ -13,6 +13,10 @@
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,19 +28,47 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str],
      .partitionBy(*partition_by).format(fmt).save(path))
 
 
-def existing_partition_values(spark: SparkSession, path: str, column: str) -> list:
-    """Values of one partition column already written under ``path``.
+def replace_table(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Write ``df`` as the whole table; partitions that it lacks go."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(*partition_by).parquet(path))
+
 
-    Reads only the partition listing (a metadata query over distinct values
-    of the partition column), so it is cheap however big the table is.
+def replace_partitions(df: DataFrame, path: str, column: str, values: list) -> None:
+    """Replace the partitions of ``values``; those without rows in ``df`` are left empty.
+
+    Every value then has a partition folder, which marks it as done.
     """
+    overwrite_partitions(df, path, [column])
+    written = {str(r[0]) for r in df.sparkSession.read.parquet(path).where(
+        F.col(column).isin(values)).join(df.select(column).distinct(), column, "left_semi")
+        .select(column).distinct().collect()}
+    empty = df.drop(column).where(F.lit(False))
+    for value in values:
+        if str(value) not in written:
+            empty.write.mode("overwrite").parquet(f"{path}/{column}={value}")
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """A Parquet table has been written at ``path``; any other read error is raised."""
     try:
-        table = spark.read.parquet(path)
-    except Exception:
-        return []
-    if column not in table.columns:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+
+
+def existing_partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of one partition column that have a folder with files under ``path``.
+
+    Takes them from the file listing, so empty partitions count and no data is read.
+    """
+    if not table_exists(spark, path):
         return []
-    return [r[0] for r in table.select(column).distinct().collect()]
+    found = (re.search(rf"/{re.escape(column)}=([^/]+)/", f) for f in spark.read.parquet(path).inputFiles())
+    return sorted({unquote(m[1]) for m in found if m})
 
 
 def csv_line(cols: list[str | Column]) -> Column:

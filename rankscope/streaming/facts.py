@@ -19,14 +19,13 @@ checkpoint, yields the same tables.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rankscope.functions.columns import ntz, safe_ratio
 from rankscope.functions.facts import fact_is_valid, latest_versions
-from rankscope.sinks.tables import overwrite_partitions
+from rankscope.sinks.tables import overwrite_partitions, table_exists
 
 FACT_SCHEMA = ("day date, domain string, page string, keyword string, country string, "
                "device string, impressions bigint, clicks bigint, position double, "
@@ -41,15 +40,6 @@ def read_landing(spark: SparkSession, landing: str, files_per_batch: int = 1) ->
             .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """A Parquet table has been written at ``path``."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def merge_current(spark: SparkSession, batch: DataFrame, table: str) -> None:
     """Merge valid rows of ``batch`` into the current-facts table at ``table``.
 
@@ -59,9 +49,10 @@ def merge_current(spark: SparkSession, batch: DataFrame, table: str) -> None:
     the job (and any retried task) runs.
     """
     incoming = latest_versions(batch.where(fact_is_valid()).select(*FACT_COLUMNS))
-    days = incoming.select("day").distinct()
     if table_exists(spark, table):
-        existing = spark.read.schema(FACT_SCHEMA).parquet(table).join(days, "day", "left_semi")
+        # A batch touches few days; naming them lets the scan skip all other partitions.
+        days = [r[0] for r in incoming.select("day").distinct().collect()]
+        existing = spark.read.schema(FACT_SCHEMA).parquet(table).where(F.col("day").isin(days))
         combined = existing.select(*FACT_COLUMNS).unionByName(incoming)
     else:
         combined = incoming

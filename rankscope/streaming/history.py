@@ -3,17 +3,15 @@
 Snapshot lines (path, line_no, line, written_at) land as Parquet files in
 write order. Each micro-batch:
 
-1. records the first line of any file it contains in a small ``files``
-   table, so later batches know whether a file is a readable snapshot even
-   when they only carry lines appended to it by a later same-day run;
-2. parses the batch's data lines of snapshot files and appends the good
-   ones to the ``history`` table, partitioned by ``run_date`` (and by batch,
-   so a replayed batch replaces its own output instead of doubling it);
-3. writes rejected files and malformed lines to ``quarantine``.
+1. keeps the lines it has not seen before in a ``lines`` table, partitioned by
+   the run date in the file's name, so only files of the batch's dates are read;
+2. parses new lines of snapshot files, and lines that waited because they came
+   before their file's header, and appends the good ones to ``history``;
+3. writes lines of rejected files and malformed lines to ``quarantine``.
 
-A line is identified by (path, line_no); the file source's checkpoint makes
-each landing file count once, and the per-batch partitions make a replay
-after a failure idempotent.
+A line is identified by (path, line_no), so one delivered again adds nothing.
+Every table has partitions by batch: a batch repeated after a failure replaces
+its own output.
 """
 
 from __future__ import annotations
@@ -22,11 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rankscope.sinks.tables import overwrite_partitions
+from rankscope.sinks.tables import overwrite_partitions, table_exists
 from rankscope.sources import snapshots as snap
-from rankscope.streaming.facts import table_exists
 
 LINE_SCHEMA = "path string, line_no bigint, line string, written_at timestamp_ntz"
+STORED_SCHEMA = ("path string, line_no bigint, text string, written_at timestamp_ntz, "
+                 "run_date date, batch_id bigint")
 
 
 class HistoryStream:
@@ -34,44 +33,54 @@ class HistoryStream:
 
     def __init__(self, spark: SparkSession, work: str):
         self.spark = spark
-        self.files = f"{work}/files"
+        self.lines = f"{work}/lines"
         self.history = f"{work}/history"
         self.quarantine = f"{work}/quarantine"
 
-    def _known_files(self, batch_id: int) -> DataFrame:
-        return (self.spark.read.parquet(self.files).where(F.col("batch_id") <= batch_id)
-                .dropDuplicates(["path"]).select("path", "run_date", "kind"))
+    def _stored(self, batch_id: int, run_dates: list) -> DataFrame | None:
+        """Lines kept by earlier batches for files of the given run dates."""
+        if not table_exists(self.spark, self.lines):
+            return None
+        # Files without a date in their name have no run date.
+        dated = F.when(F.col("run_date").isNull(), F.lit(None in run_dates)).otherwise(
+            F.col("run_date").isin([d for d in run_dates if d]))
+        return self.spark.read.schema(STORED_SCHEMA).parquet(self.lines).where(
+            dated & (F.col("batch_id") < batch_id))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        cleaned = snap.clean_lines(batch).persist()
+        cleaned = snap.clean_lines(batch).dropDuplicates(["path", "line_no"]).select(
+            "path", "line_no", "text", "written_at", "run_date")
+        run_dates = [r[0] for r in cleaned.select("run_date").distinct().collect()]
+        stored = self._stored(batch_id, run_dates)
+        if stored is not None:
+            cleaned = cleaned.join(stored.select("path", "line_no"), ["path", "line_no"], "left_anti")
+        fresh = cleaned.persist()
         try:
-            firsts = snap.file_kinds(cleaned.where(F.col("line_no") == 1))
-            overwrite_partitions(firsts.withColumn("batch_id", F.lit(batch_id)),
-                                 self.files, ["batch_id"])
-            if not table_exists(self.spark, self.files):
-                return
-            kinds = self._known_files(batch_id)
-            data = (cleaned.where(F.col("line_no") > 1)
-                    .join(kinds.select("path", "kind"), "path", "left")
-                    .withColumn("kind", F.coalesce("kind", F.lit("other"))))
-            snapshot_lines = (data.where(F.col("kind") == "snapshot")
-                              .withColumn("empty", F.col("text") == ""))
-            parsed = snap.parse_records(snapshot_lines.select(
-                "path", "line_no", "run_date", "text", "written_at", "empty")).persist()
+            overwrite_partitions(fresh.withColumn("batch_id", F.lit(batch_id)), self.lines,
+                                 ["run_date", "batch_id"])
+            known = lines = fresh
+            if stored is not None:
+                columns = fresh.columns
+                known = fresh.unionByName(stored.where("line_no = 1").select(columns))
+                waited = stored.join(fresh.where("line_no = 1").select("path"), "path", "left_semi")
+                lines = fresh.unionByName(waited.select(columns))
+            kinds = snap.file_kinds(known.where("line_no = 1")).select("path", "kind")
+            data = lines.where("line_no > 1").join(kinds, "path")
+            parsed = snap.parse_records(
+                data.where("kind = 'snapshot'").withColumn("empty", F.col("text") == "")
+                .select("path", "line_no", "run_date", "text", "written_at", "empty")).persist()
             good = (parsed.where("good").select(*snap.ROW_COLUMNS)
                     .withColumn("batch_id", F.lit(batch_id)))
             overwrite_partitions(good, self.history, ["run_date", "batch_id"])
             bad = (parsed.where(~F.col("empty") & ~F.col("good"))
                    .select("path", "line_no", F.lit("malformed line").alias("reason"), "text"))
-            other = (data.where(F.col("kind") != "snapshot")
-                     .select("path", "line_no",
-                             F.concat(F.lit("line of a rejected file: "), F.col("kind"))
-                             .alias("reason"), "text"))
+            other = data.where("kind <> 'snapshot'").select(
+                "path", "line_no", F.concat(F.lit("line of a rejected file: "), "kind").alias("reason"), "text")
             overwrite_partitions(bad.unionByName(other).withColumn("batch_id", F.lit(batch_id)),
                                  self.quarantine, ["batch_id"])
             parsed.unpersist()
         finally:
-            cleaned.unpersist()
+            fresh.unpersist()
 
     def rows(self) -> DataFrame:
         """The ingested history: one row per good data line."""

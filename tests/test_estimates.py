@@ -74,7 +74,7 @@ def test_ctr_curve_fit_matches_dense_search(spark):
     clk = np.minimum(imp, np.round(imp * 0.3 * pos ** -0.8 * rng.uniform(0.6, 1.4, 3000)))
     df = spark.createDataFrame([(float(p), int(i), int(c)) for p, i, c in zip(pos, imp, clk)],
                                "position double, impressions bigint, clicks bigint")
-    a, b, wsse = ctr_model.fit_power_law(df)
+    a, b, wsse = ctr_model.fit_power_law(ctr_model.by_position(df))
     ea, eb, ew = _brute_fit(pos, imp, clk)
     assert a == pytest.approx(ea, rel=5e-3)
     assert b == pytest.approx(eb, rel=5e-3)
