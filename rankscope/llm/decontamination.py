@@ -15,17 +15,24 @@ from pyspark.sql import functions as F
 
 from rankscope.llm.shared import settled, small_side
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 LISTS = 2
 
 
+def lowered(text: Column | str) -> Column:
+    """Lower-case A to Z only; text without other letters takes the fast way."""
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(
+        F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
+
+
+def written_words(text: Column | str) -> Column:
+    """Words of a text as written; null: none."""
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
+
+
 def words(text: Column | str) -> Column:
     """Lower-cased words (A to Z only) of a text; null: none."""
-    text = F.coalesce(text, F.lit(""))
-    ascii_only = F.octet_length(text) == F.length(text)
-    lowered = F.when(ascii_only, F.lower(text)).otherwise(
-        F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
-    return F.regexp_extract_all(lowered, F.lit(WORD), F.lit(0))
+    return written_words(lowered(text))
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -43,13 +50,14 @@ def passages(items: DataFrame, window: int) -> DataFrame:
 
 def term_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """How often each of the given terms occurs in all documents; absent terms are left out."""
-    return (docs.select(F.explode(words("text")).alias("term"))
+    return (docs.select(F.explode(written_words("text")).alias("word")).select(lowered("word").alias("term"))
             .join(small_side(terms), "term", "left_semi").groupBy("term").agg(F.count("*").alias("n")))
 
 
 def postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """The index rows (term, id, check, pos) of the given terms, one for each occurrence."""
-    return (keyed(docs).select("id", "check", F.posexplode(words("doc.text")).alias("pos", "term"))
+    return (keyed(docs).select("id", "check", F.posexplode(written_words("doc.text")).alias("pos", "word"))
+            .select("id", "check", "pos", lowered("word").alias("term"))
             .join(small_side(terms), "term", "left_semi"))
 
 
@@ -105,8 +113,10 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = 10)
     places = phrase_places(postings(docs, rare), windows).join(small_side(items), "item")
     by_doc = places.groupBy("id", "check").agg(F.collect_list(F.struct("item_id", "words", "length", "shift")).alias("places"))
     by_doc = by_doc.withColumnsRenamed({"id": "of", "check": "of_check"})
+    # Only documents with places to compare need their words in lower case.
+    text = F.when(F.col("places").isNull(), written_words("doc.text")).otherwise(words("doc.text"))
     read = (keyed(docs).join(by_doc, F.col("id").eqNullSafe(F.col("of")) & (F.col("check") == F.col("of_check")), "left")
-            .select("doc", words("doc.text").alias("text"), "places"))
+            .select("doc", text.alias("text"), "places"))
     found = F.filter(F.transform("places", lambda p: F.struct(p["item_id"].alias("item_id"), occurrences(F.col("text"), p).alias("at"))),
                      lambda f: F.size(f["at"]) > 0)
     none = F.expr("cast(array() as array<int>)")
