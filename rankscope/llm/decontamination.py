@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from rankscope.llm.shared import settled, small_side
 
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# ASCII letters and digits and everything beyond ASCII; listing what is wanted matches several times
+# faster than excluding what is not.
+WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 LISTS = 2
 
 
