@@ -7,6 +7,11 @@ bytes it shares with the one before and the rest. Runs are exchanged by key rang
 loser tree that remembers shared prefixes and compares only what lies behind them. Suffixes that
 agree on the whole gram come out side by side; within such a group the strings around the anchor
 are matched exactly.
+
+A line that very many documents share would make one huge group of different surroundings. The
+strings across such a common anchor are cut into slices by how far they begin before it. All
+strings of a slice contain the same stretch around the anchor, so slices are sent by that stretch
+and the group spreads over all tasks.
 """
 
 from __future__ import annotations
@@ -18,16 +23,19 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankscope.llm.repetition import Hashes
-from rankscope.llm.shared import settled
+from rankscope.llm.shared import settled, small_side
 from rankscope.llm.texts import slices
 
 GRAM = 40
 RUN_ENTRIES = 100_000
 GROUP_BYTES = 4 << 20
+COMMON = 10_000  # occurrences from which the strings across an anchor are cut into slices
+SLICES = 4
 
 
 def anchors(data: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -144,25 +152,39 @@ def repeated_stretches(entries: list[tuple], size: int) -> Iterator[tuple]:
             yield key, check, begin, begin + stop - edge - 1 + size
 
 
-def sorted_runs(batches: Iterator[pa.RecordBatch], size: int, splits: list[int]) -> Iterator[pa.RecordBatch]:
+def slices_across(at: int, first: int, last: int, size: int) -> Iterator[tuple[int, int, int, int]]:
+    """Cut the strings that begin from ``first`` to ``last`` by their distance before ``at``.
+
+    Yields (first, last, core begin, core end) of each slice. The cut depends on the distance
+    only, so equal strings fall into the same slice; all strings of a slice contain its core.
+    """
+    width = -(-(size - GRAM + 1) // SLICES)
+    for near in range(0, size - GRAM + 1, width):
+        far = min(near + width - 1, size - GRAM)
+        low, high = max(first, at - far), min(last, at - near)
+        if low <= high:
+            yield low, high, at - near, at - far + size
+
+
+def sorted_runs(batches: Iterator[pa.RecordBatch], size: int, splits: list[int], parts: int) -> Iterator[pa.RecordBatch]:
     """Runs of the suffixes at the anchors named by ``places``, cut at the key ranges' limits.
 
+    Slices across anchors that ``common`` marks go to the part that their core's hash names.
     Suffixes with equal surroundings in one run repeat for sure: their stretches are returned at
     once, and one of them goes on for all.
     """
-    found: dict[tuple[bytes, bytes], list[tuple]] = {}
+    found: dict[tuple[int, bytes, bytes], list[tuple]] = {}
 
     def flush() -> pa.RecordBatch:
         entries, sure = [], []
-        for (suffix, before), origins in sorted(found.items(), key=lambda e: e[0]):
+        for (part, suffix, before), origins in sorted(found.items(), key=lambda e: e[0]):
             if len(origins) > 1:
                 sure += [(key, check, at - len(before), at + len(suffix)) for key, check, at in origins]
-            entries.append((suffix, before, len(origins), origins[0] if len(origins) == 1 else None))
+            entries.append((part, suffix, before, len(origins), origins[0] if len(origins) == 1 else None))
         found.clear()
-        runs = [(part, front_coded(list(run))) for part, run in
-                groupby(entries, lambda e: bisect_right(splits, int.from_bytes(e[0][:7])))]
+        runs = [(part, front_coded([e[1:] for e in run])) for part, run in groupby(entries, lambda e: e[0])]
         rows = [(part, run, None, None, None, None) for part, run in runs]
-        rows += [(i % (len(splits) + 1), None, *stretch) for i, stretch in enumerate(sure)]
+        rows += [(i % parts, None, *stretch) for i, stretch in enumerate(sure)]
         kinds = [pa.int32(), pa.binary(), *[pa.int64()] * 4]
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [[]] * 6, kinds)],
                                           ["part", "run", "id", "check", "begin", "end"])
@@ -174,10 +196,19 @@ def sorted_runs(batches: Iterator[pa.RecordBatch], size: int, splits: list[int])
         places = np.repeat(starts[:-1], sizes) + wanted.flatten().to_numpy()
         chosen = np.isin(at, places)
         at, first, last = at[chosen], first[chosen], last[chosen]
+        common = np.isin(at, places[rows.column(4).flatten().to_numpy(zero_copy_only=False)])
         row = np.searchsorted(starts, at, "right") - 1
         keys, checks, raw = rows.column(0).to_pylist(), rows.column(1).to_pylist(), data.tobytes()
-        for a, b, c, r, place in zip(at.tolist(), first.tolist(), last.tolist(), row.tolist(), (at - starts[row]).tolist()):
-            found.setdefault((raw[a:c + size], raw[b:a]), []).append((keys[r], checks[r], place))
+        for a, b, c, r, place, often in zip(at.tolist(), first.tolist(), last.tolist(), row.tolist(),
+                                            (at - starts[row]).tolist(), common.tolist()):
+            origin = keys[r], checks[r], place
+            if often:
+                for low, high, begin, end in slices_across(a, b, c, size):
+                    part = xxhash.xxh64_intdigest(raw[begin:end]) % parts
+                    found.setdefault((part, raw[a:high + size], raw[low:a]), []).append(origin)
+            else:
+                part = bisect_right(splits, int.from_bytes(raw[a:a + 7]))
+                found.setdefault((part, raw[a:c + size], raw[b:a]), []).append(origin)
         if len(found) > RUN_ENTRIES:
             yield flush()
     yield flush()
@@ -204,7 +235,23 @@ def merge_runs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
         yield out(list(repeated_stretches(entries, size)))
 
 
-def repeated_strings(docs: DataFrame, size: int) -> DataFrame:
+def repeated_anchors(found: DataFrame, common: int) -> DataFrame:
+    """Anchors (id, check, gram, head, pos) whose gram occurs again, with a flag ``common``.
+
+    Grams with over a thousandth of all anchors are fewer than a thousand, so these are broadcast;
+    their anchors then take a random key in the join with all others.
+    """
+    again = settled(found.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1"))
+    total = again.agg(F.sum("n")).first()[0] or 0
+    hot = F.broadcast(again.where(F.col("n") * 1000 > total).withColumnRenamed("n", "hot"))
+    again = small_side(again.withColumnRenamed("gram", "key"))
+    key = F.when(F.col("hot").isNull(), F.col("gram")).otherwise(F.xxhash64("id", "check", "pos"))
+    n = F.coalesce("hot", "n")
+    return (found.join(hot, "gram", "left").withColumn("key", key).join(again, "key", "left")
+            .where(n.isNotNull()).select("id", "check", "head", "pos", (n > common).alias("common")))
+
+
+def repeated_strings(docs: DataFrame, size: int, common: int = COMMON) -> DataFrame:
     """Stretches (id, check, begin, end) that repeated strings cover in documents (id, check, text)."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, starts in slices(batches):
@@ -218,19 +265,21 @@ def repeated_strings(docs: DataFrame, size: int) -> DataFrame:
                                              ["id", "check", "gram", "head", "pos"])
 
     found = docs.mapInArrow(find, "id long, check long, gram long, head long, pos long")
-    again = found.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-    by_doc = settled(found.join(again, "gram", "left_semi").groupBy("id", "check").agg(
-        F.collect_set(F.struct("pos", "head")).alias("places")))
-    total = by_doc.agg(F.sum(F.size("places"))).first()[0] or 0
+    by_doc = settled(repeated_anchors(found, common).groupBy("id", "check").agg(
+        F.collect_set(F.struct("pos", "head", "common")).alias("places")))
+    total = by_doc.agg(F.sum(F.aggregate("places", F.lit(0).cast("long"), lambda n, p: n + F.when(
+        p["common"], SLICES).otherwise(1)))).first()[0] or 0
     parts = max(12, total // (RUN_ENTRIES // 2))
     shares = [i / parts for i in range(1, parts)]
-    splits = by_doc.select(F.explode("places.head").alias("head")).agg(
-        F.percentile_approx("head", shares, 10 * parts)).first()[0] or []
+    splits = by_doc.select(F.explode("places").alias("p")).where("not p.common").agg(
+        F.percentile_approx("p.head", shares, 10 * parts)).first()[0] or []
 
-    places = by_doc.select(F.col("id").alias("of"), F.col("check").alias("of_check"), F.col("places.pos").alias("places"))
+    places = by_doc.select(F.col("id").alias("of"), F.col("check").alias("of_check"),
+                           F.col("places.pos").alias("places"), F.col("places.common").alias("common"))
     runs = (docs.join(places, F.col("id").eqNullSafe(F.col("of")) & (F.col("check") == F.col("of_check")))
-            .select("id", "check", "text", "places")
-            .mapInArrow(lambda b: sorted_runs(b, size, splits), "part int, run binary, id long, check long, begin long, end long"))
+            .select("id", "check", "text", "places", "common")
+            .mapInArrow(lambda b: sorted_runs(b, size, splits, parts),
+                        "part int, run binary, id long, check long, begin long, end long"))
     return runs.repartition(parts, "part").mapInArrow(
         lambda b: merge_runs(b, size), "id long, check long, begin long, end long")
 
@@ -246,15 +295,16 @@ def cut(raw: bytes, stretches: list[dict]) -> tuple[bytes, int]:
     return b"".join([*kept, raw[at:]]), removed
 
 
-def without_repeated_strings(docs: DataFrame, size: int = 200) -> DataFrame:
+def without_repeated_strings(docs: DataFrame, size: int = 200, common: int = COMMON) -> DataFrame:
     """One row (doc_id, n_bytes, kept, n_spans) for every document (doc_id, text).
 
     ``kept`` has the text's UTF-8 bytes but those inside any string of ``size`` bytes that begins
     at another place too, in this or another document; ``n_spans`` counts the removed runs. It
-    may cut characters in two. Equal rows repeat each other; null texts are empty.
+    may cut characters in two. Equal rows repeat each other; null texts are empty. ``common`` only
+    says from how many occurrences on an anchor's strings are spread over tasks.
     """
     keyed = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("check"), "text")
-    stretches = repeated_strings(keyed, size).distinct().groupBy("id", "check").agg(
+    stretches = repeated_strings(keyed, size, common).distinct().groupBy("id", "check").agg(
         F.collect_list(F.struct("begin", "end")).alias("stretches")).withColumnsRenamed({"id": "of", "check": "of_check"})
     joined = keyed.join(stretches, F.col("id").eqNullSafe(F.col("of")) & (F.col("check") == F.col("of_check")), "left")
 
@@ -269,8 +319,8 @@ def without_repeated_strings(docs: DataFrame, size: int = 200) -> DataFrame:
         clean, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_bytes long, kept binary, n_spans long")
 
 
-def removed_bytes(docs: DataFrame, size: int = 200) -> DataFrame:
+def removed_bytes(docs: DataFrame, size: int = 200, common: int = COMMON) -> DataFrame:
     """One row for every document: bytes, removed bytes and runs, and a digest of what is left."""
-    return without_repeated_strings(docs, size).select(
+    return without_repeated_strings(docs, size, common).select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"), "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"))
