@@ -65,19 +65,17 @@ def keyword_performance(facts: DataFrame, start, end) -> DataFrame:
 def facts_arrival_lag(facts: DataFrame, lag_days: int = 3) -> DataFrame:
     """How much of each day's final impressions was known ``lag_days`` after it.
 
-    Both the final and the early current versions come from one window over
-    the natural key: ``row_number`` in version order picks the final version,
-    and a second ordering that ranks early loads first picks the best early
-    version. Both share one shuffle.
+    One window over the natural key serves both: in version order the first
+    row is the final version, and the first early row is the best early one.
     """
     valid = facts.where(fact_is_valid())
     cutoff = F.date_add("day", lag_days + 1).cast("timestamp_ntz")
     early = F.col("loaded_at") < cutoff
-    part = Window.partitionBy(*FACT_KEY)
-    ranked = (valid.withColumn("_early", early)
-              .withColumn("_final_rank", F.row_number().over(part.orderBy(*version_order())))
-              .withColumn("_early_rank", F.row_number().over(
-                  part.orderBy(F.col("_early").desc(), *version_order()))))
+    versions = Window.partitionBy(*FACT_KEY).orderBy(*version_order())
+    so_far = versions.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = valid.select("day", "impressions", early.alias("_early"),
+                          F.row_number().over(versions).alias("_final_rank"),
+                          F.count_if(early).over(so_far).alias("_early_rank"))
     return (ranked.groupBy("day").agg(
         F.sum(F.when(F.col("_final_rank") == 1, F.col("impressions"))).alias("final_impressions"),
         F.coalesce(F.sum(F.when((F.col("_early_rank") == 1) & F.col("_early"),

@@ -102,13 +102,13 @@ def store_overview_by_date(history: DataFrame) -> DataFrame:
                 "total_clicks", "avg_ctr_percent"))
 
 
-def check_date_pairs(daily: DataFrame) -> DataFrame:
+def check_date_pairs(history: DataFrame) -> DataFrame:
     """Consecutive pairs of distinct check dates (old_date, new_date).
 
     The list of dates is bounded by the calendar (one row per day with
     checks), so ordering it in one partition is cheap at any data size.
     """
-    dates = daily.select(F.col("check_date").alias("new_date")).distinct()
+    dates = history.select(F.to_date("checked_at").alias("new_date")).distinct()
     w = Window.orderBy("new_date")
     return (dates.withColumn("old_date", F.lag("new_date").over(w))
             .where(F.col("old_date").isNotNull()))
@@ -124,7 +124,7 @@ def diff_series(history: DataFrame, min_change: float = 1.0) -> DataFrame:
     aggregate counts the classes per store.
     """
     daily = per_key_and_date(history)
-    pairs = check_date_pairs(daily)
+    pairs = check_date_pairs(history)
     sides = F.array(
         F.struct(F.col("old_date").alias("route_date"), F.lit(False).alias("is_new")),
         F.struct(F.col("new_date").alias("route_date"), F.lit(True).alias("is_new")))

@@ -40,6 +40,11 @@ def read_landing(spark: SparkSession, landing: str, files_per_batch: int = 1) ->
             .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
 
 
+def current_of_days(spark: SparkSession, table: str, days: list) -> DataFrame:
+    """Current facts of the named days; the scan skips all other partitions."""
+    return read_current(spark, table).where(F.col("day").isin(days))
+
+
 def merge_current(spark: SparkSession, batch: DataFrame, table: str) -> None:
     """Merge valid rows of ``batch`` into the current-facts table at ``table``.
 
@@ -50,10 +55,8 @@ def merge_current(spark: SparkSession, batch: DataFrame, table: str) -> None:
     """
     incoming = latest_versions(batch.where(fact_is_valid()).select(*FACT_COLUMNS))
     if table_exists(spark, table):
-        # A batch touches few days; naming them lets the scan skip all other partitions.
         days = [r[0] for r in incoming.select("day").distinct().collect()]
-        existing = spark.read.schema(FACT_SCHEMA).parquet(table).where(F.col("day").isin(days))
-        combined = existing.select(*FACT_COLUMNS).unionByName(incoming)
+        combined = current_of_days(spark, table, days).unionByName(incoming)
     else:
         combined = incoming
     overwrite_partitions(latest_versions(combined), table, ["day"])

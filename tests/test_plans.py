@@ -96,3 +96,22 @@ def test_latest_check_by_run_date_prunes_partitions(spark, scratch_dir):
     assert "PartitionFilters: [isnotnull(run_date" in text
     assert "Subquery" in text.split("PartitionFilters:")[1].split("\n")[0]
     assert [r.keyword for r in report.collect()] == ["k2"]
+
+
+@pytest.mark.parametrize("job", [snapshot_jobs.change_report, snapshot_jobs.keyword_compare_report])
+def test_snapshot_reports_read_files_of_two_dates(spark, folder, job):
+    scans = [line for line in plan(job(spark, folder)).splitlines() if line.startswith("PushedFilters")]
+    assert scans and all("StringEndsWith(path,rankings_2025-05-01.csv)" in line for line in scans)
+
+
+def test_merging_facts_reads_only_the_named_days(spark, folder, scratch_dir):
+    import datetime as dt
+
+    from rankscope.plans import saving
+    from rankscope.streaming.facts import current_of_days
+
+    table = os.path.join(scratch_dir, "current")
+    saving.upsert_current_facts(spark, folder, table)
+    text = plan(current_of_days(spark, table, [dt.date(2025, 6, 2), dt.date(2025, 6, 3)]))
+    assert "day#" in text.split("PartitionFilters: [")[1].split("\n")[0]
+    assert "2025-06-02" in text.split("PartitionFilters: [")[1].split("\n")[0]
