@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rankscope.llm.shared import settled, small_side
 
 WORD = r"[^\x20\x09-\x0D]+"
-CELLS = 4096
+CELLS = 1 << 16  # most shards of one source; counts by cell are all that is gathered first
 
 
 def apportion(parties: DataFrame, group: list[str], party: str, weight: str, seats: str) -> DataFrame:
