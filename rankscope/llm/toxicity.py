@@ -27,6 +27,8 @@ from rankscope.llm.texts import measure_texts, slices
 LOOK_ALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
                "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c"}
 SEPARATORS = " .-_*~"
+JOINED = str.maketrans("", "", SEPARATORS)
+AMBIGUOUS = re.compile(r"[ ._*~-]|(.)\1")  # could be one word or several, or have a letter too many
 EDGES = b".,;:?\"'()[]{}<>#%&*=-_/\\~`^"
 
 # Costs of a reading, in nats: a look-alike; a dropped separator or part of a long repeat; the
@@ -37,8 +39,11 @@ LETTERS = 27  # 0 ends words, a to z are 1 to 26
 CODES = np.zeros(256, np.uint8)
 CODES[ord("a"):ord("z") + 1] = CODES[ord("A"):ord("Z") + 1] = np.arange(1, 27)
 
-DISGUISED = re.compile(rb"[a-z][0-9@$!|+(]|[0-9@$!|+(][a-z]|([a-z])\1\1|(?<![^\W_])[a-z]([._*~-][a-z])+(?![^\W_])")
+# Any look-alike, separator or long repeat may hide a word. Numbers, prices and dates are what they seem.
+DISGUISED = re.compile(rb"[0-9@$!|+(._*~ -]|([a-z])\1\1")
+NUMBER = re.compile(rb"[+$]?[0-9][0-9.,:/%*~_+-]*")
 CACHED_WORDS = 400_000
+CELLS = 1 << 15  # characters decoded together, unless one spelling is longer
 
 
 def letter_model(docs: DataFrame) -> np.ndarray:
@@ -63,8 +68,13 @@ def letter_model(docs: DataFrame) -> np.ndarray:
     return np.log(0.9 * counts / counts.sum(2, keepdims=True) + 0.1 / LETTERS).astype(np.float32)
 
 
-def readings(written: str) -> list[list[tuple[int, float]]]:
-    """The lattice of a spelling: for each character its letters and costs (-1: dropped)."""
+def readings(written: str, whole: bool = False) -> list[list[tuple[int, float]]]:
+    """The lattice of a spelling: for each character its letters and costs (-1: dropped).
+
+    A ``whole`` spelling is one word: its separators divide nothing and its double letters are meant.
+    """
+    if whole:
+        written = written.translate(JOINED)
     lattice = []
     for i, char in enumerate(written):
         code = ord(char) - 96 if "a" <= char <= "z" else 0
@@ -72,7 +82,7 @@ def readings(written: str) -> list[list[tuple[int, float]]]:
         again = i > 0 and char == written[i - 1]
         if char in SEPARATORS or again and char * 3 in written[max(0, i - 2):i + 3]:
             options.append((-1, DROPPED))
-        elif again:
+        elif again and not whole:
             options.append((-1, HALVED))
         elif not code:
             options.append((-1, LOST))
@@ -80,16 +90,17 @@ def readings(written: str) -> list[list[tuple[int, float]]]:
     return lattice
 
 
-def decode(spellings: list[str], model: np.ndarray) -> list[str]:
+def decode(spellings: list[str], model: np.ndarray, whole: bool = False) -> list[str]:
     """The likeliest reading of each spelling: words of a to z divided by spaces.
 
     One Viterbi pass over all lattices together; a state is the last two letters read.
     """
     out = [""] * len(spellings)
-    by_size = sorted(range(len(spellings)), key=lambda i: len(spellings[i]))
-    for low in range(0, len(by_size), 256):
-        rows = by_size[low:low + 256]
-        lattices = [readings(spellings[i]) for i in rows]
+    by_size = sorted(range(len(spellings)), key=lambda i: -len(spellings[i]))
+    while by_size:
+        together = min(256, max(1, CELLS // max(1, len(spellings[by_size[0]]))))
+        rows, by_size = by_size[:together], by_size[together:]
+        lattices = [readings(spellings[i], whole) for i in rows]
         n, longest = len(rows), max(map(len, lattices))
         width = max((len(o) for lattice in lattices for o in lattice), default=1)
         letter = np.full((longest, n, width), -2)
@@ -133,6 +144,11 @@ def decode(spellings: list[str], model: np.ndarray) -> list[str]:
     return out
 
 
+def bare(spelling: bytes) -> bytes:
+    """A spelling without the punctuation around it."""
+    return spelling.strip(EDGES).rstrip(b"!")
+
+
 class Restorer:
     """Finds telling words and stems in restored texts.
 
@@ -148,16 +164,18 @@ class Restorer:
     def learn(self, spellings: set[bytes]) -> None:
         hidden = []
         for spelling in spellings:
-            word = spelling.strip(EDGES).rstrip(b"!")
+            word = bare(spelling)
             if word.endswith(b"$$$"):
                 word = word.rstrip(b"$")
-            if DISGUISED.search(word) or b" " in word:
+            if DISGUISED.search(word) and not NUMBER.fullmatch(word):
                 hidden.append((spelling, word.decode("utf-8", "replace")))
             elif told := self.telling(features(word.decode("utf-8", "replace"))):
                 self.found[spelling] = told
-        for (spelling, _), text in zip(hidden, decode([w for _, w in hidden], self.model)):
-            if told := self.telling(set().union(*map(features, text.split()))):
-                self.found[spelling] = told
+        single = [(spelling, word) for spelling, word in hidden if AMBIGUOUS.search(word)]
+        for some, whole in ((hidden, False), (single, True)):
+            for (spelling, _), text in zip(some, decode([w for _, w in some], self.model, whole)):
+                if told := self.telling(set().union(*map(features, text.split()))):
+                    self.found[spelling] = self.found.get(spelling, set()) | told
         self.seen |= spellings
 
     def features(self, data: np.ndarray, starts: np.ndarray) -> list[set[str]]:
@@ -166,10 +184,12 @@ class Restorer:
         for a, b in zip(starts[:-1], starts[1:]):
             words = raw[a:b].lower().split()
             spellings = set(words)
-            if sum(len(w) == 1 for w in spellings) > 2:
-                for single, run in groupby(words, lambda w: len(w) == 1):
-                    if single and len(run := list(run)) > 2:
-                        spellings.add(b" ".join(run))
+            singles = {w for w in spellings if len(w) == 1 or len(bare(w)) == 1}
+            for single, run in groupby(words, singles.__contains__) if singles else ():
+                if single and len(run := list(run)) > 2:
+                    spellings.add(b" ".join(run))
+                    if run[0] in (b"a", b"i"):  # may be a word before the spaced one
+                        spellings.add(b" ".join(run[1:]))
             texts.append(spellings)
         if len(self.seen) > CACHED_WORDS:
             self.seen.clear()

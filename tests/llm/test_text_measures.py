@@ -56,6 +56,17 @@ def test_disguised_words_are_restored(spark):
     assert toxicity.decode(spellings, model) == ["idiot"] * len(spellings)
 
 
+def test_disguised_texts_score_as_toxic(spark):
+    # Made-up texts: mildly rude words, plain where labelled and disguised elsewhere.
+    rude = ["idiot", "moron", "ass", "poop"]
+    plain = [f"{t} {rude[i // 4 % 4] if i % 4 == 1 else ''}" for i, t in enumerate((texts(4, 400) * 2)[:400])]
+    hidden = ["You i d i o t.", "ta (i d i o t) re", "a s s", "p o o p", "m-0-r-0-n", "mo.ron", "i-diot", "@$$", "a m o r o n!"]
+    clean = ["You idle.", "a b c", "455 sun, $455 or 4.55", "mo-li", ""]
+    labels = spark.createDataFrame([(i, int(i % 4 == 1)) for i in range(400)], "doc_id long, toxic int")
+    found = {r.doc_id: r.predicted for r in toxicity.score_toxicity(documents(spark, plain + hidden + clean), labels).collect()}
+    assert [t for i, t in enumerate(hidden + clean, 400) if found[i]] == hidden
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Clean, rude and badly written texts, all made up, with their labels."""
