@@ -2,15 +2,16 @@
 
 The index stores postings (term, document, position) of the training texts. A passage is looked up
 by its rarest terms: their posting lists, shifted by each term's offset in the passage, must
-contain the same place. Only such places are compared with the passage word by word. Common terms
-never need a posting list.
+contain the same place. Only such places are compared with the passage word by word. Reworded
+passages are found where a passage's rarest terms lie near each other in any order. Common terms never
+need a posting list.
 """
 
 from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankscope.llm.shared import settled, small_side
@@ -63,15 +64,20 @@ def postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
             .join(small_side(terms), "term", "left_semi"))
 
 
+def window_terms(items: DataFrame) -> DataFrame:
+    """The words of every window of the items: (item, length, begin, offset, term)."""
+    terms = items.select("item", "length", F.size("words").alias("n_words"), F.posexplode("words").alias("offset", "term"))
+    begins = F.sequence(F.greatest(F.lit(0), F.col("offset") - F.col("length") + 1),
+                        F.least(F.col("offset"), F.col("n_words") - F.col("length")))
+    return terms.withColumn("begin", F.explode(begins))
+
+
 def rarest_terms(items: DataFrame, counts: DataFrame) -> DataFrame:
     """Windows (item, begin, anchors) that could occur, with their rarest terms (offset, term).
 
     A window with a term that no document has is left out.
     """
-    terms = items.select("item", "length", F.size("words").alias("n_words"), F.posexplode("words").alias("offset", "term"))
-    begins = F.sequence(F.greatest(F.lit(0), F.col("offset") - F.col("length") + 1),
-                        F.least(F.col("offset"), F.col("n_words") - F.col("length")))
-    counted = terms.join(small_side(counts), "term").withColumn("begin", F.explode(begins))
+    counted = window_terms(items).join(small_side(counts), "term")
     ranked = F.slice(F.array_sort(F.collect_list(F.struct("n", "offset", "term"))), 1, LISTS)
     return (counted.groupBy("item", "begin").agg(ranked.alias("anchors"), F.count("*").alias("known"), F.first("length").alias("length"))
             .where("known = length").select("item", "begin", "anchors"))
@@ -101,53 +107,97 @@ def occurrences(text: Column, place: Column) -> Column:
     return F.flatten(F.transform(whole, lambda b: F.sequence(shift + b, shift + b + length - 1)))
 
 
-def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
-    """One row for every document: ``doc`` (its columns), n_words, ``hits`` and ``items``.
+def near_terms(items: DataFrame, counts: DataFrame, terms: int = 3) -> DataFrame:
+    """Items as (item, item_id, sets): the ``terms`` rarest distinct terms of each of their windows.
+
+    Windows with fewer terms need all of them. Terms that no document has are passed over.
+    """
+    known = F.when(F.col("n").isNotNull(), F.struct("n", "term"))
+    rare = (window_terms(items).join(small_side(counts), "term", "left").groupBy("item", "begin")
+            .agg(F.slice(F.array_sort(F.collect_set(known)), 1, terms)["term"].alias("rare"), F.size(F.collect_set("term")).alias("n"))
+            .where(F.size("rare") == F.least(F.lit(terms), F.col("n"))))
+    sets = rare.groupBy("item").agg(F.collect_set(F.array_sort("rare")).alias("sets"))
+    return sets.join(items.select("item", "item_id"), "item")
+
+
+def near_places(index: DataFrame, near: DataFrame, within: int = 20) -> DataFrame:
+    """Pairs (id, check, item_id) where all terms of one set lie inside ``within`` consecutive words.
+
+    Such words never reach beyond two neighbouring blocks of that length, so every posting is
+    looked at with its own block and the next, and no group is longer than two blocks.
+    """
+    of_items = settled(near.select("item", F.explode(F.flatten("sets")).alias("term")).distinct())
+    block = F.floor(F.col("pos") / within)
+    blocks = (index.join(small_side(of_items), "term").withColumn("block", F.explode(F.array(block, block + 1)))
+              .groupBy("id", "check", "item", "block").agg(F.collect_set(F.struct("pos", "term")).alias("met")))
+
+    def fits(terms: Column) -> Column:
+        return F.exists("sets", lambda s: F.size(F.array_except(s, terms)) == 0)
+
+    def until(last: Column) -> Column:
+        return F.filter("met", lambda m: (m["pos"] <= last["pos"]) & (m["pos"] > last["pos"] - within))["term"]
+
+    return (blocks.join(small_side(near), "item").where(fits(F.col("met.term")))
+            .where(F.exists("met", lambda last: fits(until(last)))).select("id", "check", "item_id").distinct())
+
+
+def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = 10, reworded: bool = False) -> DataFrame:
+    """One row for every document: ``doc`` (its columns), n_words, ``hits``, ``items``, ``near`` and ``near_items``.
 
     ``hits`` holds the positions of words inside any window of ``window`` consecutive item words
-    (the whole item if it is shorter), ``items`` the ids of the items with such windows. Items
-    without an id mark words but are not listed. Null texts have no words.
+    (the whole item if it is shorter), ``items`` the ids of the items with such windows. If
+    ``reworded`` passages are wanted too, ``near`` tells whether the rarest terms of any window lie
+    near each other, as in a copy or a reworded passage, and ``near_items`` of which items. Items
+    without an id count but are not listed. Null texts have no words.
     """
     items = settled(passages(items, window))
     terms = settled(items.select(F.explode("words").alias("term")).distinct())
-    windows = settled(rarest_terms(items, settled(term_counts(docs, terms))))
-    rare = settled(windows.select(F.explode("anchors.term").alias("term")).distinct())
-    places = phrase_places(postings(docs, rare), windows).join(small_side(items), "item")
-    by_doc = places.groupBy("id", "check").agg(F.collect_list(F.struct("item_id", "words", "length", "shift")).alias("places"))
+    counts = settled(term_counts(docs, terms))
+    windows = settled(rarest_terms(items, counts))
+    rare = windows.select(F.explode("anchors.term").alias("term"))
+    if reworded:
+        near = settled(near_terms(items, counts))
+        rare = rare.union(near.select(F.explode(F.flatten("sets"))))
+    index = postings(docs, settled(rare.distinct()))
+    if reworded:
+        index = settled(index)  # read twice
+    places = phrase_places(index, windows).join(small_side(items), "item").select(
+        "id", "check", F.struct("item_id", "words", "length", "shift").alias("place"))
+    places = places.withColumns({"near_item": F.lit(None).cast("string"), "near": F.lit(False)})
+    if reworded:
+        close = near_places(index, near).select("id", "check", F.col("item_id").cast("string").alias("near_item"), F.lit(True).alias("near"))
+        places = places.unionByName(close, allowMissingColumns=True)
+    by_doc = places.groupBy("id", "check").agg(
+        F.collect_list("place").alias("places"), F.collect_set("near_item").alias("near_items"), F.max("near").alias("near"))
     by_doc = by_doc.withColumnsRenamed({"id": "of", "check": "of_check"})
     # Only documents with places to compare need their words in lower case.
-    text = F.when(F.col("places").isNull(), written_words("doc.text")).otherwise(words("doc.text"))
+    text = F.when(F.size("places") > 0, words("doc.text")).otherwise(written_words("doc.text"))
     read = (keyed(docs).join(by_doc, F.col("id").eqNullSafe(F.col("of")) & (F.col("check") == F.col("of_check")), "left")
-            .select("doc", text.alias("text"), "places"))
+            .select("doc", text.alias("text"), "places", "near", "near_items"))
     found = F.filter(F.transform("places", lambda p: F.struct(p["item_id"].alias("item_id"), occurrences(F.col("text"), p).alias("at"))),
                      lambda f: F.size(f["at"]) > 0)
     none = F.expr("cast(array() as array<int>)")
-    return (read.select("doc", F.size("text").cast("long").alias("n_words"), F.when(F.col("places").isNotNull(), found).alias("found"))
+    ids = none.cast("array<string>")
+    return (read.select("doc", F.size("text").cast("long").alias("n_words"), F.when(F.col("places").isNotNull(), found).alias("found"),
+                        "near", "near_items")
             .select("doc", "n_words", F.coalesce(F.array_distinct(F.flatten("found.at")), none).alias("hits"),
-                    F.array_sort(F.array_distinct(F.filter(F.coalesce(F.col("found.item_id").cast("array<string>"), none.cast("array<string>")),
-                                                           lambda i: i.isNotNull()))).alias("items")))
-
+                    F.array_sort(F.array_distinct(F.filter(F.coalesce(F.col("found.item_id").cast("array<string>"), ids),
+                                                           lambda i: i.isNotNull()))).alias("items"),
+                    F.coalesce("near", F.lit(False)).alias("near"), F.array_sort(F.coalesce("near_items", ids)).alias("near_items")))
 
-def near_matches(docs: DataFrame, items: DataFrame, terms: int = 3, within: int = 20) -> DataFrame:
-    """Pairs (doc_id, item_id) where an item's rarest terms lie within a few words of each other.
 
-    Finds reworded passages: the ``terms`` rarest distinct terms of the item, in any order, inside
-    ``within`` consecutive words. Items with fewer terms in the corpus match on those they have.
-    """
-    items = settled(passages(items, 1))
-    bag = items.select("item", "item_id", F.explode(F.array_distinct("words")).alias("term"))
-    counts = settled(term_counts(docs, settled(bag.select("term").distinct())))
-    rank = F.row_number().over(Window.partitionBy("item").orderBy("n", "term"))
-    rare = bag.join(small_side(counts), "term").withColumn("rank", rank).where(F.col("rank") <= terms)
-    rare = settled(rare.withColumn("needed", F.count("*").over(Window.partitionBy("item"))))
-    lists = postings(docs, settled(rare.select("term").distinct())).join(small_side(rare), "term")
-    around = Window.partitionBy("id", "check", "item").orderBy("pos").rangeBetween(1 - within, 0)
-    return (lists.withColumn("met", F.size(F.collect_set("term").over(around))).where("met = needed")
-            .select(F.col("id").alias("doc_id"), "item_id").distinct())
+def near_matches(docs: DataFrame, items: DataFrame, terms: int = 3, within: int = 20, window: int = 10) -> DataFrame:
+    """Pairs (doc_id, item_id) where the rarest terms of an item's window lie within a few words of each other."""
+    items = settled(passages(items, window))
+    counts = settled(term_counts(docs, settled(items.select(F.explode("words").alias("term")).distinct())))
+    near = settled(near_terms(items, counts, terms))
+    index = postings(docs, settled(near.select(F.explode(F.flatten("sets")).alias("term")).distinct()))
+    return near_places(index, near, within).select(F.col("id").alias("doc_id"), "item_id").distinct()
 
 
 def contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
-    """One row for every document: counts of words, hit words and items, and a digest of the items."""
-    return find_benchmark_passages(docs, items, window).select(
+    """One row for every document: counts of words, hit words and items, a digest of the items, and near matches."""
+    return find_benchmark_passages(docs, items, window, reworded=True).select(
         "doc.doc_id", "n_words", F.size("hits").cast("long").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
-        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"))
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"),
+        F.col("near").alias("near_match"), "near_items")
