@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankscope.llm import decontamination, sharding, simhash, source_mixing, toxicity
-from rankscope.llm.shared import settled, small_side
 from rankscope.session import work_path
 
 
@@ -21,13 +20,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id.
-
-    Rows without an id stay, as nothing names the group that they would leave.
-    """
-    groups = simhash.near_duplicates(docs)
-    surplus = settled(groups.where("doc_id <> component_id").select("doc_id").distinct())
-    return docs.join(small_side(surplus), "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near copies, the one with the smallest id; rows without an id come last."""
+    return simhash.one_of_each_group(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

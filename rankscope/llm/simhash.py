@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankscope.llm.shared import linked_groups, settled
+from rankscope.llm.shared import linked_groups, settled, small_side
 from rankscope.llm.texts import measure_texts
 
 SPACE = ord(" ")
@@ -117,6 +117,20 @@ def near_links(prints: DataFrame, distance: int = 4) -> DataFrame:
     return keyed.mapInArrow(link, "a long, b long")
 
 
+def with_groups(docs: DataFrame, keep: list[str], shingle_words: int = 4, distance: int = 4) -> DataFrame:
+    """The columns ``keep`` (doc_id among them) of every row with its simhash, ``root`` and component_id.
+
+    The root is the smallest fingerprint of the component, which has one even if no row has an id.
+    """
+    prints = settled(with_fingerprints(docs, shingle_words, keep))
+    least = prints.groupBy("simhash").agg(F.min("doc_id").alias("least"))
+    groups = linked_groups(near_links(prints, distance))
+    rooted = least.join(groups.withColumnRenamed("member", "simhash"), "simhash", "left").select(
+        "simhash", "least", F.coalesce("root", "simhash").alias("root"))
+    named = rooted.join(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "root")
+    return prints.join(named.select("simhash", "root", "component_id"), "simhash")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:
     """One row (doc_id, fingerprint, component_id) for every document.
 
@@ -125,11 +139,26 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4)
     the fingerprint zero. Repeated rows give repeated results; rows without a doc_id take part
     but never name a component.
     """
-    prints = settled(with_fingerprints(docs, shingle_words, ["doc_id"]))
-    least = prints.groupBy("simhash").agg(F.min("doc_id").alias("least"))
-    groups = linked_groups(near_links(prints, distance))
-    rooted = least.join(groups.withColumnRenamed("member", "simhash"), "simhash", "left").select(
-        "simhash", "least", F.coalesce("root", "simhash").alias("root"))
-    named = rooted.join(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "root")
-    return prints.join(named.select("simhash", "component_id"), "simhash").select(
+    return with_groups(docs, ["doc_id"], shingle_words, distance).select(
         "doc_id", F.lpad(F.lower(F.hex("simhash")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """One row of each component of near duplicates: the smallest doc_id, rows without one last.
+
+    Rows are known by id and text. Only where the chosen row is repeated are its copies brought
+    together, merged before they are sent.
+    """
+    check = F.xxhash64("text")
+    keys = settled(with_groups(docs.select("doc_id", "text", check.alias("check")), ["doc_id", "check"])
+                   .groupBy("root", "doc_id", "check").agg(F.count("*").alias("n")))
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "check")
+    several = settled(keys.groupBy("root").agg(F.min(order).alias("best"), F.sum("n").alias("rows")).where("rows > 1").select("root", "best"))
+    chosen = F.col("doc_id").eqNullSafe(F.col("best.doc_id")) & (F.col("check") == F.col("best.check"))
+    touched = settled(keys.join(small_side(several), "root").withColumn("chosen", chosen).where("not chosen or n > 1")
+                      .select(F.col("doc_id").alias("of"), F.col("check").alias("of_check"), "chosen"))
+    same = F.col("doc_id").eqNullSafe(F.col("of")) & (check == F.col("of_check"))
+    repeated = settled(touched.where("chosen"))
+    merged = (docs.join(small_side(repeated), same, "left_semi").groupBy("doc_id", check.alias("check"))
+              .agg(F.min(F.struct(*(f"`{c}`" for c in docs.columns))).alias("doc")).select("doc.*"))
+    return docs.join(small_side(touched), same, "left_anti").unionByName(merged)
