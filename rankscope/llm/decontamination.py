@@ -108,15 +108,16 @@ def occurrences(text: Column, place: Column) -> Column:
 
 
 def near_terms(items: DataFrame, counts: DataFrame, terms: int = 3) -> DataFrame:
-    """Items as (item, item_id, sets): the ``terms`` rarest distinct terms of each of their windows.
+    """Items as (item, item_id, sets, fewest): the ``terms`` rarest distinct terms of each of their windows.
 
     Windows with fewer terms need all of them. Terms that no document has are passed over.
+    ``fewest`` is the size of the item's smallest set.
     """
     known = F.when(F.col("n").isNotNull(), F.struct("n", "term"))
     rare = (window_terms(items).join(small_side(counts), "term", "left").groupBy("item", "begin")
             .agg(F.slice(F.array_sort(F.collect_set(known)), 1, terms)["term"].alias("rare"), F.size(F.collect_set("term")).alias("n"))
             .where(F.size("rare") == F.least(F.lit(terms), F.col("n"))))
-    sets = rare.groupBy("item").agg(F.collect_set(F.array_sort("rare")).alias("sets"))
+    sets = rare.groupBy("item").agg(F.collect_set(F.array_sort("rare")).alias("sets"), F.min(F.size("rare")).alias("fewest"))
     return sets.join(items.select("item", "item_id"), "item")
 
 
@@ -137,7 +138,7 @@ def near_places(index: DataFrame, near: DataFrame, within: int = 20) -> DataFram
     def until(last: Column) -> Column:
         return F.filter("met", lambda m: (m["pos"] <= last["pos"]) & (m["pos"] > last["pos"] - within))["term"]
 
-    return (blocks.join(small_side(near), "item").where(fits(F.col("met.term")))
+    return (blocks.join(small_side(near), "item").where(F.size("met") >= F.col("fewest")).where(fits(F.col("met.term")))
             .where(F.exists("met", lambda last: fits(until(last)))).select("id", "check", "item_id").distinct())
 
 
