@@ -1,4 +1,4 @@
-"""Corpus jobs over a folder of tables: each reads ``documents`` and returns one row a document."""
+"""Corpus jobs over a folder of tables: each returns one row for every document or vector."""
 
 from __future__ import annotations
 
@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankscope.llm import (decontamination, quality, repetition, secret_scan, sharding, simhash,
-                           source_mixing, suffix_dedup, token_counts, toxicity)
+from rankscope.llm import (decontamination, embedding_dedup, fill_in_middle, quality, repetition, secret_scan,
+                           sharding, simhash, source_mixing, suffix_dedup, token_counts, toxicity)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -66,3 +66,13 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of good quality of every document, learnt from three quarters of the labelled ones."""
     return quality.score_quality(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of vectors of the ``embeddings`` table that links at a cosine of 0.9 or more connect."""
+    return embedding_dedup.near_duplicate_vectors(table(spark, data_dir, "embeddings"))
+
+
+def fill_in_middle_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, as digests, with a check that it can be undone."""
+    return fill_in_middle.digests(fill_in_middle.fill_in_middle(table(spark, data_dir, "documents")))

@@ -55,3 +55,12 @@ def linked_groups(links: DataFrame) -> DataFrame:
 def small_side(settled_rows: DataFrame, most: int = 100_000) -> DataFrame:
     """A join side that is broadcast if its counted rows are few, and joined by shuffle if not."""
     return F.broadcast(settled_rows) if settled_rows.count() <= most else settled_rows
+
+
+def with_least(rows: DataFrame, group: str, value: str, name: str) -> DataFrame:
+    """Add the smallest ``value`` of each row's group, as column ``name``.
+
+    The least values are settled before the join, so a group that holds most rows is merged where
+    they lie and never brought together in one task.
+    """
+    return rows.join(small_side(settled(rows.groupBy(group).agg(F.min(value).alias(name)))), group)
