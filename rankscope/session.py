@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,15 +40,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and work tables.
 
     Jobs that cut lineage or keep streaming progress write below this folder,
-    which must be on storage every executor can reach.
+    which must be on storage every executor can reach. Only a session that runs
+    in one process gets a folder of its own where none is set.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "before running jobs that keep state or write work tables")
+        if not re.fullmatch(r"local(\[.*)?", spark.sparkContext.master):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage "
+                "before running jobs that keep state or write work tables")
+        root = tempfile.mkdtemp(prefix="rankscope-work-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 

@@ -7,8 +7,6 @@
   rows in a stated order) as a folder of range-ordered part files whose
   concatenation in name order is the file. No single task or the driver
   ever holds the whole export.
-* ``write_snapshot_csv`` appends check results with data to dated snapshot
-  folders per account, in the snapshot layout (CTR in percent, 2 decimals).
 """
 
 from __future__ import annotations
@@ -97,30 +95,3 @@ def write_ordered_csv(df: DataFrame, path: str, order: list[tuple[str, bool]]) -
             for i, (_, asc) in enumerate(order)]
     lines.orderBy(F.col("_part"), *sort).select("value").write.mode("overwrite").text(path)
 
-
-def write_snapshot_csv(results: DataFrame, root: str, date_col: str = "run_date") -> None:
-    """Append rows with data to ``root/account=<a>/run_date=<d>/`` as CSV.
-
-    Each account and run date gets one part file per write, with the
-    11-column snapshot header; CTR is written in percent with 2 decimals.
-    """
-    rows = results.where(F.col("outcome") == "ok").select(
-        "account", F.col(date_col).alias("run_date"),
-        "domain", "keyword", "country", F.col("volume").cast("string").alias("volume"),
-        _two_decimals(F.col("position")).alias("position"),
-        F.col("clicks").cast("string").alias("clicks"),
-        F.col("impressions").cast("string").alias("impressions"),
-        _two_decimals(F.col("ctr") * 100).alias("ctr"),
-        F.date_format("period_start", "yyyy-MM-dd").alias("period_start"),
-        F.date_format("period_end", "yyyy-MM-dd").alias("period_end"),
-        F.date_format("checked_at", "yyyy-MM-dd HH:mm:ss").alias("checked_at"))
-    (rows.repartition("account", "run_date").write.mode("append")
-     .partitionBy("account", "run_date")
-     .option("header", "true").option("quote", '"').option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-     .csv(root))
-
-
-def _two_decimals(value: Column) -> Column:
-    """Fixed two decimals, no grouping separators (``12.50``)."""
-    return value.cast("decimal(18,2)").cast("string")

@@ -8,6 +8,7 @@ from rankscope.functions.watchlist_yaml import parse_to_json
 from rankscope.operators import ctr_model, forecasting
 from rankscope.sinks import tables as sinks
 from rankscope.sources import responses as resp
+from rankscope.sinks.snapshot_files import append_snapshots
 from rankscope.sources import snapshots as snap
 from rankscope.streaming import history as hstream
 
@@ -70,9 +71,9 @@ def test_written_snapshots_are_read_back(spark, scratch_dir):
                                     "impressions bigint, ctr double, period_start date, period_end date, "
                                     "checked_at timestamp_ntz, outcome string")
     for runs in (1, 2):
-        sinks.write_snapshot_csv(results, scratch_dir + "/snapshots")
+        append_snapshots(results, scratch_dir, [str(runs)], ["checked_at"])
         back = snap.snapshot_rows(snap.read_snapshot_files(
-            spark, scratch_dir + "/snapshots/*/*/*.csv")).withColumn("account", snap.account_of()).collect()
+            spark, scratch_dir + "/snapshots/*/*.csv")).withColumn("account", snap.account_of()).collect()
         assert [(r.account, r.run_date, r.keyword, r.position) for r in back] == [
             ("acc", row[1], 'glass, "blue"', 4.1)] * runs
 

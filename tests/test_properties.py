@@ -1,16 +1,13 @@
 """Properties that hold for any pair of checks and any snapshot text."""
 
 import datetime as dt
-import glob
-import os
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from rankscope.functions.history import check_on
 from rankscope.operators import diff as diff_ops
-from rankscope.sinks import tables as sinks
+from rankscope.sinks.snapshot_files import append_snapshots
 from rankscope.sources import snapshots as snap
 
 COLS = ("domain string, keyword string, country string, volume bigint, position double, "
@@ -86,11 +83,8 @@ def test_snapshot_write_then_read_is_identity(spark, tmp_path_factory, keyword,
         "account string, run_date date, domain string, keyword string, country string, "
         "volume bigint, position double, clicks bigint, impressions bigint, ctr double, "
         "period_start date, period_end date, checked_at timestamp_ntz, outcome string")
-    sinks.write_snapshot_csv(results, out)
-    files = glob.glob(os.path.join(out, "account=acc", "run_date=2025-05-05", "*.csv"))
-    lines = snap.read_snapshot_files(spark, files)
-    fixed = lines.withColumn("path", F.lit("snapshots/acc/rankings_2025-05-05.csv"))
-    back = snap.snapshot_rows(fixed).collect()
+    append_snapshots(results, out, ["one"], ["checked_at"])
+    back = snap.snapshot_rows(snap.read_snapshot_files(spark, f"{out}/snapshots/*/*.csv")).collect()
     assert [(r.keyword, r.position, r.clicks, r.impressions) for r in back] == [
         (keyword, position, clicks, 50)]
     assert abs(back[0].ctr - round(clicks / 50 * 100, 2) / 100) < 1e-12

@@ -6,6 +6,7 @@ import os
 
 from rankscope.operators import facts as fact_ops
 from rankscope.sinks import tables as sinks
+from rankscope.sinks.snapshot_files import append_snapshots
 from rankscope.sources import snapshots as snap
 from rankscope.sources.tables import search_facts
 from rankscope.streaming import facts as fstream
@@ -51,10 +52,8 @@ def test_snapshot_csv_round_trip(spark, scratch_dir):
         "volume bigint, position double, clicks bigint, impressions bigint, ctr double, "
         "period_start date, period_end date, checked_at timestamp_ntz, outcome string")
     out = os.path.join(scratch_dir, "snapshots")
-    sinks.write_snapshot_csv(results, out)
-    files = glob.glob(os.path.join(out, "account=acc", "run_date=2025-05-05", "part-*.csv"))
-    assert len(files) == 1
-    lines = open(files[0], encoding="utf-8").read().splitlines()
+    append_snapshots(results, out, ["one"], ["checked_at"])
+    lines = open(f"{out}/snapshots/acc/rankings_2025-05-05.csv", encoding="utf-8").read().splitlines()
     assert lines[0] == snap.SNAPSHOT_HEADER
     rows = spark.createDataFrame(
         [("snapshots/acc/rankings_2025-05-05.csv", i + 1, line, at) for i, line in enumerate(lines)],
