@@ -4,8 +4,8 @@
     spark-submit -m rankscope ...   (or: spark-submit rankscope/__main__.py ...)
 
 Without ``--out`` the first rows are shown; with it the whole result is
-written (Parquet by default, or CSV with a header). ``--list`` prints the
-available jobs.
+written (Parquet by default, or CSV with a header). Jobs that store tables or
+files take the place as a parameter. ``--list`` prints the available jobs.
 """
 
 from __future__ import annotations
@@ -13,12 +13,15 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from rankscope.plans import (collector, collector_runs, comparisons, facts_reports,
-                             history_reports, snapshot_jobs, watchlist_jobs)
+from pyspark.sql import DataFrame
+
+from rankscope.plans import (click_reports, collector, collector_runs, comparisons, facts_reports,
+                             history_loads, history_reports, saving, snapshot_jobs, watchlist_advice,
+                             watchlist_jobs, weekly)
 from rankscope.session import build_session
 
-MODULES = [history_reports, comparisons, facts_reports, watchlist_jobs, collector,
-           collector_runs, snapshot_jobs]
+MODULES = [history_reports, comparisons, facts_reports, click_reports, watchlist_jobs,
+           watchlist_advice, collector, collector_runs, snapshot_jobs, history_loads, saving, weekly]
 
 
 def jobs() -> dict:
@@ -60,7 +63,9 @@ def main(argv: list[str] | None = None) -> None:
     params = dict(p.split("=", 1) for p in args.param)
     spark = build_session()
     result = registry[args.job](spark, args.data, **{k: _value(v) for k, v in params.items()})
-    if args.out:
+    if not isinstance(result, DataFrame):  # a job that only writes
+        print("done" if result is None else result)
+    elif args.out:
         writer = result.write.mode("overwrite")
         if args.format == "csv":
             writer.option("header", "true").option("escape", '"').csv(args.out)

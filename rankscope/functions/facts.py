@@ -59,3 +59,8 @@ def latest_versions(facts: DataFrame, key: list[str] | None = None) -> DataFrame
 def current_facts(facts: DataFrame) -> DataFrame:
     """Valid rows, then one current version per natural key."""
     return latest_versions(facts.where(fact_is_valid()))
+
+
+def sound_facts(facts: DataFrame) -> DataFrame:
+    """Current facts whose position is a number; NaN would spoil every mean it enters."""
+    return current_facts(facts.where(~F.isnan("position")))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankscope.functions.columns import KEY, as_date, safe_ratio
-from rankscope.functions.facts import current_facts
+from rankscope.functions.facts import sound_facts
 
 PERIOD_START_DAYS = 10
 PERIOD_END_DAYS = 3
@@ -50,7 +50,7 @@ def with_period(runs: DataFrame, at: str = "07:00:00") -> DataFrame:
 def watched_facts(facts: DataFrame, entries: DataFrame) -> DataFrame:
     """Current facts of watched keys only."""
     keys = entries.select(*KEY).distinct()
-    return current_facts(facts.where(F.col("keyword").isNotNull()).join(keys, KEY, "left_semi"))
+    return sound_facts(facts.where(F.col("keyword").isNotNull()).join(keys, KEY, "left_semi"))
 
 
 def _metrics(imp: str, clk: str, wpos: str):

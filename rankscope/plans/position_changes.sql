@@ -1,16 +1,11 @@
--- Each key's newest observation against its previous one.
-WITH r AS (SELECT *, row_number() OVER (PARTITION BY domain, keyword, country ORDER BY checked_at DESC, position ASC, volume DESC NULLS LAST, clicks DESC, impressions DESC) AS rn
-           FROM (SELECT DISTINCT * FROM rankings) d),
-c AS (SELECT * FROM r WHERE rn = 1), p AS (SELECT * FROM r WHERE rn = 2),
-j AS (SELECT c.domain, c.keyword, c.country, c.position AS current, p.position AS previous,
-             CAST(p.position AS DECIMAL(12,2)) - CAST(c.position AS DECIMAL(12,2)) AS dl,
-             CAST(c.checked_at AS DATE) AS date
-      FROM c LEFT JOIN p USING (domain, keyword, country))
-SELECT substr(domain, 11) AS store, domain, keyword, country, current, previous,
-       CAST(dl AS DOUBLE) AS delta,
-       CASE WHEN previous IS NULL THEN 'NEW'
-            WHEN dl > 0 THEN '↑ ' || CAST(round(abs(dl), 1) AS VARCHAR)
-            WHEN dl < 0 THEN '↓ ' || CAST(round(abs(dl), 1) AS VARCHAR)
-            ELSE '→ 0' END AS change,
-       date
-FROM j
+-- The newest observation of every key with the position seen before it.
+SELECT substr(domain, 11) AS store, domain, keyword, country, position AS current, before AS previous, CAST(moved AS DOUBLE) AS delta,
+       CASE sign(moved) WHEN 1 THEN '↑ ' || CAST(moved AS DECIMAL(12, 1)) WHEN -1 THEN '↓ ' || CAST(-moved AS DECIMAL(12, 1))
+                        WHEN 0 THEN '→ 0' ELSE 'NEW' END AS change,
+       CAST(checked_at AS DATE) AS date
+FROM (SELECT *, lead(position) OVER newest AS before, row_number() OVER newest AS age,
+             CAST(lead(position) OVER newest AS DECIMAL(12, 2)) - CAST(position AS DECIMAL(12, 2)) AS moved
+      FROM (SELECT DISTINCT * FROM rankings)
+      WINDOW newest AS (PARTITION BY domain, keyword, country
+                        ORDER BY checked_at DESC, position, volume DESC NULLS LAST, clicks DESC, impressions DESC))
+WHERE age = 1
