@@ -40,12 +40,12 @@ def in_period(value: Column | str, start: str, end: str) -> Column:
 def expected_clicks(facts: DataFrame, start: str, end: str) -> DataFrame:
     """Each key's clicks in a period next to what its positions usually earn.
 
-    The period is chosen by conditional sums and not by a filter, because a filter would split the
-    version selection that the curve shares.
+    The period and the named keywords are chosen by conditional sums and not by a filter, because a
+    filter would split the version selection that the curve shares.
     """
     impressions = F.col("impressions")
-    return (with_usual_ctr(sound_facts(facts)).where("keyword is not null").groupBy(*KEY).agg(
-        in_period("impressions", start, end).alias("impressions"), in_period("clicks", start, end).alias("clicks"),
+    return (with_usual_ctr(sound_facts(facts)).groupBy(*KEY).agg(
+        in_period(F.when(F.col("keyword").isNotNull(), impressions), start, end).alias("impressions"), in_period("clicks", start, end).alias("clicks"),
         in_period(F.col("position") * impressions, start, end).alias("weighted"),
         in_period(F.col("usual") * impressions, start, end).alias("expected_clicks"))
         .where("impressions is not null")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rankscope.functions.columns import KEY, exact_change
 from rankscope.operators import diff as diff_ops
+from rankscope.operators.keyword_compare import keyword_compare_summary
 from rankscope.sources import snapshots as snap
 from rankscope.sources.tables import snapshot_lines
 
@@ -111,12 +112,6 @@ def keyword_compare_report(spark: SparkSession, data_dir: str, old_day: str = OL
                          "new_position", diff.cast("double").alias("diff"))
 
 
-def keyword_compare_report_summary(report: DataFrame) -> DataFrame:
-    """Per account: number of rows in each section."""
-    return report.groupBy("account").pivot(
-        "section", ["improved", "declined", "unchanged", "new", "lost"]).count().fillna(0)
-
-
 def _every_account(counts: DataFrame, spark: SparkSession, data_dir: str, old_day: str,
                    new_day: str) -> DataFrame:
     """Counts per account, with zeros for accounts whose two files show no difference."""
@@ -134,6 +129,10 @@ def change_report_totals(spark: SparkSession, data_dir: str, old_day: str = OLD_
 
 def keyword_compare_report_totals(spark: SparkSession, data_dir: str, old_day: str = OLD_DAY,
                                   new_day: str = NEW_DAY) -> DataFrame:
-    """Per account with both files: counts of moved and unchanged pairs, new and lost rows."""
-    report = keyword_compare_report(spark, data_dir, old_day, new_day)
-    return _every_account(keyword_compare_report_summary(report), spark, data_dir, old_day, new_day)
+    """Per account with both files: counts of moved and unchanged pairs, new and lost rows.
+
+    The pairs are counted and never formed, so a keyword shared by many stores stays cheap.
+    """
+    rows = snap.snapshot_rows(lines_of_days(spark, data_dir, old_day, new_day))
+    totals = keyword_compare_summary(*account_files(rows, old_day, new_day), by=["account"])
+    return _every_account(totals, spark, data_dir, old_day, new_day)
