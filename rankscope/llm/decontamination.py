@@ -3,7 +3,8 @@
 The index stores postings (term, document, position) of the training texts. A passage is looked up
 by its rarest terms: their posting lists, shifted by each term's offset in the passage, must
 contain the same place. Only such places are compared with the passage word by word. Reworded
-passages are found where a passage's rarest terms lie near each other in any order. Common terms never
+passages are found where a passage's rarest terms lie near each other in any order: the postings of the
+rarest one say where to look, and the words around them are read in the document. Common terms never
 need a posting list.
 """
 
@@ -108,92 +109,78 @@ def occurrences(text: Column, place: Column) -> Column:
 
 
 def near_terms(items: DataFrame, counts: DataFrame, terms: int = 3) -> DataFrame:
-    """Items as (item, item_id, sets, fewest): the ``terms`` rarest distinct terms of each of their windows.
+    """The ``terms`` rarest distinct terms of each window, as (item_id, rarest, others); equal sets stand once.
 
     Windows with fewer terms need all of them. Terms that no document has are passed over.
-    ``fewest`` is the size of the item's smallest set.
     """
     known = F.when(F.col("n").isNotNull(), F.struct("n", "term"))
     rare = (window_terms(items).join(small_side(counts), "term", "left").groupBy("item", "begin")
             .agg(F.slice(F.array_sort(F.collect_set(known)), 1, terms)["term"].alias("rare"), F.size(F.collect_set("term")).alias("n"))
             .where(F.size("rare") == F.least(F.lit(terms), F.col("n"))))
-    sets = rare.groupBy("item").agg(F.collect_set(F.array_sort("rare")).alias("sets"), F.min(F.size("rare")).alias("fewest"))
-    return sets.join(items.select("item", "item_id"), "item")
+    return (rare.join(items.select("item", "item_id"), "item")
+            .select("item_id", F.col("rare")[0].alias("rarest"), F.slice("rare", F.lit(2), F.size("rare")).alias("others")).distinct())
 
 
-def near_places(index: DataFrame, near: DataFrame, within: int = 20) -> DataFrame:
-    """Pairs (id, check, item_id) where all terms of one set lie inside ``within`` consecutive words.
+def lies_near(text: Column, place: Column, within: int) -> Column:
+    """The other terms of a set lie with the rarest one, at ``pos``, inside ``within`` consecutive words."""
+    pos, others = place["pos"], place["others"]
 
-    Such words never reach beyond two neighbouring blocks of that length, so every posting is
-    looked at with its own block and the next, and no group is longer than two blocks.
-    """
-    of_items = settled(near.select("item", F.explode(F.flatten("sets")).alias("term")).distinct())
-    block = F.floor(F.col("pos") / within)
-    blocks = (index.join(small_side(of_items), "term").withColumn("block", F.explode(F.array(block, block + 1)))
-              .groupBy("id", "check", "item", "block").agg(F.collect_set(F.struct("pos", "term")).alias("met")))
-
-    def fits(terms: Column) -> Column:
-        return F.exists("sets", lambda s: F.size(F.array_except(s, terms)) == 0)
-
-    def until(last: Column) -> Column:
-        return F.filter("met", lambda m: (m["pos"] <= last["pos"]) & (m["pos"] > last["pos"] - within))["term"]
+    def all_in(first: Column, end: Column) -> Column:
+        first = F.greatest(first, F.lit(0))
+        return F.size(F.array_except(others, F.slice(text, first + 1, end - first))) == 0
 
-    return (blocks.join(small_side(near), "item").where(F.size("met") >= F.col("fewest")).where(fits(F.col("met.term")))
-            .where(F.exists("met", lambda last: fits(until(last)))).select("id", "check", "item_id").distinct())
+    around = all_in(pos - within + 1, pos + within)
+    return around & F.exists(F.sequence(pos - within + 1, pos), lambda first: all_in(first, first + within))
 
 
-def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = 10, reworded: bool = False) -> DataFrame:
+def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = 10, reworded: bool = False, terms: int = 3,
+                            within: int = 20) -> DataFrame:
     """One row for every document: ``doc`` (its columns), n_words, ``hits``, ``items``, ``near`` and ``near_items``.
 
     ``hits`` holds the positions of words inside any window of ``window`` consecutive item words
     (the whole item if it is shorter), ``items`` the ids of the items with such windows. If
-    ``reworded`` passages are wanted too, ``near`` tells whether the rarest terms of any window lie
-    near each other, as in a copy or a reworded passage, and ``near_items`` of which items. Items
-    without an id count but are not listed. Null texts have no words.
+    ``reworded`` passages are wanted too, ``near`` tells whether the ``terms`` rarest terms of any window
+    lie inside ``within`` consecutive words, as in a copy or a reworded passage, and ``near_items`` of
+    which items. Items without an id count but are not listed. Null texts have no words.
     """
     items = settled(passages(items, window))
-    terms = settled(items.select(F.explode("words").alias("term")).distinct())
-    counts = settled(term_counts(docs, terms))
+    counts = settled(term_counts(docs, settled(items.select(F.explode("words").alias("term")).distinct())))
     windows = settled(rarest_terms(items, counts))
     rare = windows.select(F.explode("anchors.term").alias("term"))
     if reworded:
-        near = settled(near_terms(items, counts))
-        rare = rare.union(near.select(F.explode(F.flatten("sets"))))
+        sets = settled(near_terms(items, counts, terms))
+        rare = rare.union(sets.select("rarest"))
     index = postings(docs, settled(rare.distinct()))
     if reworded:
         index = settled(index)  # read twice
     places = phrase_places(index, windows).join(small_side(items), "item").select(
         "id", "check", F.struct("item_id", "words", "length", "shift").alias("place"))
-    places = places.withColumns({"near_item": F.lit(None).cast("string"), "near": F.lit(False)})
+    kind = f"struct<pos: int, item_id: {items.schema['item_id'].dataType.simpleString()}, others: array<string>>"
+    places = places.withColumn("near", F.lit(None).cast(kind))
     if reworded:
-        close = near_places(index, near).select("id", "check", F.col("item_id").cast("string").alias("near_item"), F.lit(True).alias("near"))
-        places = places.unionByName(close, allowMissingColumns=True)
-    by_doc = places.groupBy("id", "check").agg(
-        F.collect_list("place").alias("places"), F.collect_set("near_item").alias("near_items"), F.max("near").alias("near"))
+        near = index.join(small_side(sets), F.col("term") == F.col("rarest")).select(
+            "id", "check", F.struct("pos", "item_id", "others").alias("near"))
+        places = places.unionByName(near, allowMissingColumns=True)
+    by_doc = places.groupBy("id", "check").agg(F.collect_list("place").alias("places"), F.collect_list("near").alias("near"))
     by_doc = by_doc.withColumnsRenamed({"id": "of", "check": "of_check"})
     # Only documents with places to compare need their words in lower case.
-    text = F.when(F.size("places") > 0, words("doc.text")).otherwise(written_words("doc.text"))
+    text = F.when(F.col("places").isNotNull(), words("doc.text")).otherwise(written_words("doc.text"))
     read = (keyed(docs).join(by_doc, F.col("id").eqNullSafe(F.col("of")) & (F.col("check") == F.col("of_check")), "left")
-            .select("doc", text.alias("text"), "places", "near", "near_items"))
+            .select("doc", text.alias("text"), "places", "near"))
     found = F.filter(F.transform("places", lambda p: F.struct(p["item_id"].alias("item_id"), occurrences(F.col("text"), p).alias("at"))),
                      lambda f: F.size(f["at"]) > 0)
+    close = F.filter("near", lambda p: lies_near(F.col("text"), p, within))["item_id"]
     none = F.expr("cast(array() as array<int>)")
-    ids = none.cast("array<string>")
-    return (read.select("doc", F.size("text").cast("long").alias("n_words"), F.when(F.col("places").isNotNull(), found).alias("found"),
-                        "near", "near_items")
-            .select("doc", "n_words", F.coalesce(F.array_distinct(F.flatten("found.at")), none).alias("hits"),
-                    F.array_sort(F.array_distinct(F.filter(F.coalesce(F.col("found.item_id").cast("array<string>"), ids),
-                                                           lambda i: i.isNotNull()))).alias("items"),
-                    F.coalesce("near", F.lit(False)).alias("near"), F.array_sort(F.coalesce("near_items", ids)).alias("near_items")))
 
+    def listed(ids: Column) -> Column:
+        ids = F.coalesce(ids.cast("array<string>"), none.cast("array<string>"))
+        return F.array_sort(F.array_distinct(F.filter(ids, lambda i: i.isNotNull())))
 
-def near_matches(docs: DataFrame, items: DataFrame, terms: int = 3, within: int = 20, window: int = 10) -> DataFrame:
-    """Pairs (doc_id, item_id) where the rarest terms of an item's window lie within a few words of each other."""
-    items = settled(passages(items, window))
-    counts = settled(term_counts(docs, settled(items.select(F.explode("words").alias("term")).distinct())))
-    near = settled(near_terms(items, counts, terms))
-    index = postings(docs, settled(near.select(F.explode(F.flatten("sets")).alias("term")).distinct()))
-    return near_places(index, near, within).select(F.col("id").alias("doc_id"), "item_id").distinct()
+    return (read.select("doc", F.size("text").cast("long").alias("n_words"), F.when(F.col("places").isNotNull(), found).alias("found"),
+                        F.when(F.col("places").isNotNull(), close).alias("close"))
+            .select("doc", "n_words", F.coalesce(F.array_distinct(F.flatten("found.at")), none).alias("hits"),
+                    listed(F.col("found.item_id")).alias("items"), (F.coalesce(F.size("close"), F.lit(0)) > 0).alias("near"),
+                    listed(F.col("close")).alias("near_items")))
 
 
 def contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
