@@ -24,6 +24,7 @@ ALPHABETS = {
     r"^[0-9a-f]+$": "0123456789abcdef",
     r"^[0-9A-F]+$": "0123456789ABCDEF",
     r"^[A-Z2-7]+$": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    r"^[A-Za-z0-9]+$": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789",
     r"^[A-Za-z0-9_-]+$": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
     r"": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
@@ -53,7 +54,7 @@ def known_forms(text: Column) -> list[Column]:
 
 def above(z: Column) -> Column:
     """Chance that a standard normal value exceeds z (a logistic fit, within 0.0002)."""
-    return 1 / (1 + F.exp(F.least(F.lit(600.0), 1.5976 * z + 0.07056598 * z * z * z)))
+    return let(z, lambda z: 1 / (1 + F.exp(F.least(F.lit(600.0), 1.5976 * z + 0.07056598 * z * z * z))))
 
 
 def randomness(value: Column) -> Column:
@@ -66,30 +67,35 @@ def randomness(value: Column) -> Column:
 
     def battery(a: Column) -> Column:
         size = F.length(a).cast("double")
-        codes = F.transform(F.sequence(F.lit(1), F.length(value)),
-                            lambda i: F.instr(a, F.substring(value, i, F.lit(1))).cast("double"))
+        codes = F.transform(F.split(value, ""), lambda c: F.instr(a, c).cast("double"))
         return let(codes, lambda x: combined(x, size))
 
     return F.when(classes >= 2, let(alphabet, battery))
 
 
 def combined(codes: Column, size: Column) -> Column:
-    """Fisher's combination of the three tests over character codes 1 to ``size``."""
+    """Fisher's combination of the three tests over character codes 1 to ``size``.
+
+    What is used more than once goes through ``let``, so each pass over the characters is made once.
+    """
     n = F.size(codes).cast("double")
     zero = F.lit(0.0)
     squares = F.aggregate(F.array_distinct(codes), zero, lambda s, c: s + F.pow(F.size(F.filter(codes, lambda x: x == c)), F.lit(2.0)))
     uneven = (squares * size / n - n - (size - 1)) / F.sqrt(2 * (size - 1))
-    high = F.size(F.filter(codes, lambda x: x > size / 2)).cast("double")
     pairs = F.arrays_zip(F.slice(codes, F.lit(1), F.size(codes) - 1).alias("a"), F.slice(codes, F.lit(2), F.size(codes) - 1).alias("b"))
     changes = F.size(F.filter(pairs, lambda p: (p["a"] > size / 2) != (p["b"] > size / 2))) + 1.0
-    expected = 2 * high * (n - high) / n + 1
-    spread = F.sqrt(F.greatest((expected - 1) * (expected - 2) / (n - 1), F.lit(0.05)))
+
+    def off(high: Column) -> Column:
+        expected = 2 * high * (n - high) / n + 1
+        return (changes - expected) / F.sqrt(F.greatest((expected - 1) * (expected - 2) / (n - 1), F.lit(0.05)))
+
     middle = (size + 1) / 2
     related = F.aggregate(pairs, zero, lambda s, p: s + (p["a"] - middle) * (p["b"] - middle)) / (
         (size * size - 1) / 12 * F.sqrt(n - 1))
-    chances = [above(uneven), 2 * above(F.abs((changes - expected) / spread)), 2 * above(F.abs(related))]
+    runs = let(F.size(F.filter(codes, lambda x: x > size / 2)).cast("double"), off)
+    chances = [above(uneven), 2 * above(F.abs(runs)), 2 * above(F.abs(related))]
     half = -sum((F.log(F.greatest(F.least(p, F.lit(1.0)), F.lit(1e-30))) for p in chances), zero)
-    return F.exp(-half) * (1 + half + half * half / 2)
+    return let(half, lambda half: F.exp(-half) * (1 + half + half * half / 2))
 
 
 def rejection_levels(tested: DataFrame, share: float) -> dict[int, float]:
