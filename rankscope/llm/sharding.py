@@ -101,7 +101,9 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 24, partition_rows: int =
     without gaps. The seed fixes the outcome. Equal rows are told apart by a number only, so it
     does not matter which of them gets which place.
     """
-    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64(F.lit(seed), *(f"`{c}`" for c in docs.columns)).alias("draw"))
+    # Maps and variants have no hash, but their JSON text has.
+    values = [F.to_json(F.struct(f"`{c}`")) if "map<" in kind or "variant" in kind else F.col(f"`{c}`") for c, kind in docs.dtypes]
+    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64(F.lit(seed), *values).alias("draw"))
     total = docs.count()
     buckets = max(64, -(-total // partition_rows))
     rows = rows.withColumn("bucket", F.pmod("draw", F.lit(buckets)))

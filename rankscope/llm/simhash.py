@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankscope.llm.shared import linked_groups, settled, small_side
+from rankscope.llm.shared import linked_groups, settled, small_side, with_least
 from rankscope.llm.texts import measure_texts
 
 SPACE = ord(" ")
@@ -125,10 +125,10 @@ def with_groups(docs: DataFrame, keep: list[str], shingle_words: int = 4, distan
     prints = settled(with_fingerprints(docs, shingle_words, keep))
     least = prints.groupBy("simhash").agg(F.min("doc_id").alias("least"))
     groups = linked_groups(near_links(prints, distance))
-    rooted = least.join(groups.withColumnRenamed("member", "simhash"), "simhash", "left").select(
-        "simhash", "least", F.coalesce("root", "simhash").alias("root"))
-    named = rooted.join(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "root")
-    return prints.join(named.select("simhash", "root", "component_id"), "simhash")
+    linked = with_least(least.join(groups.withColumnRenamed("member", "simhash"), "simhash"), "root", "least", "reached")
+    named = least.join(linked.select("simhash", "root", "reached"), "simhash", "left").select(
+        "simhash", F.coalesce("root", "simhash").alias("root"), F.coalesce("reached", "least").alias("component_id"))
+    return prints.join(named, "simhash")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:
@@ -147,7 +147,8 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     """One row of each component of near duplicates: the smallest doc_id, rows without one last.
 
     Rows are known by id and text. Only where the chosen row is repeated are its copies brought
-    together, merged before they are sent.
+    together, merged before they are sent; where they differ in other columns, a checksum chooses.
+    All columns are returned as they are, whatever their names and types.
     """
     check = F.xxhash64("text")
     keys = settled(with_groups(docs.select("doc_id", "text", check.alias("check")), ["doc_id", "check"])
@@ -157,8 +158,9 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     chosen = F.col("doc_id").eqNullSafe(F.col("best.doc_id")) & (F.col("check") == F.col("best.check"))
     touched = settled(keys.join(small_side(several), "root").withColumn("chosen", chosen).where("not chosen or n > 1")
                       .select(F.col("doc_id").alias("of"), F.col("check").alias("of_check"), "chosen"))
-    same = F.col("doc_id").eqNullSafe(F.col("of")) & (check == F.col("of_check"))
+    rows = docs.select(F.struct("*").alias("doc")).withColumns({"id": F.col("doc.doc_id"), "check": F.xxhash64("doc.text")})
+    same = F.col("id").eqNullSafe(F.col("of")) & (F.col("check") == F.col("of_check"))
     repeated = settled(touched.where("chosen"))
-    merged = (docs.join(small_side(repeated), same, "left_semi").groupBy("doc_id", check.alias("check"))
-              .agg(F.min(F.struct(*(f"`{c}`" for c in docs.columns))).alias("doc")).select("doc.*"))
-    return docs.join(small_side(touched), same, "left_anti").unionByName(merged)
+    merged = (rows.join(small_side(repeated), same, "left_semi").groupBy("id", "check")
+              .agg(F.min_by("doc", F.xxhash64(F.to_json("doc"))).alias("doc")))
+    return rows.join(small_side(touched), same, "left_anti").select("doc.*").unionByName(merged.select("doc.*"))

@@ -262,7 +262,7 @@ def learn_toxic_words(docs: DataFrame, labels: DataFrame, model: np.ndarray, sam
     share = toxic / max(1, size)
     counts = (found(lambda words: words).select("label", F.explode("words").alias("word")).groupBy("word")
               .agg(F.count("*").alias("n"), F.sum("label").alias("toxic")))
-    candidates = {r.word for r in counts.where((F.col("toxic") >= 3) & (F.col("toxic") > 3 * share * F.col("n")))
+    candidates = {r.word for r in counts.where((F.col("toxic") >= 3) & (F.col("toxic") > min(3 * share, (1 + share) / 2) * F.col("n")))
                   .orderBy(F.desc((F.col("toxic") - share * F.col("n")) / F.sqrt("n")), "word").limit(vocabulary).collect()}
     rows = sorted(found(candidates.__and__).collect(), key=lambda r: (r.words, r.label))
     return fit_words([r.words for r in rows], np.array([r.label for r in rows]))
