@@ -1,22 +1,30 @@
 """Training-corpus pipeline: from raw documents to shuffled shards of a clean, weighted mix.
 
 Each stage takes (spark, docs, data_dir) and returns a frame that is written as Parquet and read
-again as the next stage's documents, so a failed run can go on from the last finished stage.
+again as the next stage's documents. A run that is given a folder keeps its stages there, and a later run
+with the same folder goes on after the last finished one. Documents may have further columns of any name and
+type; every stage returns them unchanged.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankscope.llm import decontamination, sharding, simhash, source_mixing, toxicity
 from rankscope.session import work_path
+from rankscope.sinks.tables import table_exists
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose toxicity score is under 0.5, learnt from the ``labels`` table."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    return toxicity.with_toxicity(docs, labels).where("score < 0.5").select(docs.columns)
+    others = F.struct(*(f"`{c}`" for c in docs.columns if c not in ("doc_id", "text"))).alias("others")
+    scored = toxicity.with_toxicity(docs.select("doc_id", "text", others), labels)
+    return scored.where("score < 0.5").select(*(
+        F.col(c) if c in ("doc_id", "text") else F.col("others").getField(c).alias(c) for c in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,8 +45,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def shuffle_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents with their shard (0 to 23) and slot in it."""
-    return sharding.shuffle_into_shards(docs).select("doc.*", "shard", "slot")
+    """All documents with their shard (0 to 23) and slot in it; earlier columns of these names are replaced."""
+    kept = [F.col("doc").getField(c).alias(c) for c in docs.columns if c.lower() not in ("shard", "slot")]
+    return sharding.shuffle_into_shards(docs).select(*kept, "shard", "slot")
 
 
 STAGES = [
@@ -50,11 +59,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table; their tables go to the shared checkpoint folder."""
+def run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` table and return the last one's rows.
+
+    The stages' tables go to ``folder``, or else to a new one below the shared checkpoint folder.
+    Finished stages are listed there in ``finished`` and not run again.
+    """
+    folder = folder or work_path(spark, "corpus-pipeline")
+    listed = f"{folder}/finished"
+    finished = {r.stage: r.path for r in spark.read.parquet(listed).collect()} if table_exists(spark, listed) else {}
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    folder = work_path(spark, "corpus-pipeline")
     for name, stage in STAGES:
-        stage(spark, docs, data_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        if name not in finished:
+            finished[name] = f"{folder}/{name}-{uuid.uuid4().hex[:12]}"
+            stage(spark, docs, data_dir).write.parquet(finished[name])
+            spark.createDataFrame([(name, finished[name])], "stage string, path string").coalesce(1).write.mode("append").parquet(listed)
+        docs = spark.read.parquet(finished[name])
     return docs
