@@ -117,18 +117,21 @@ def near_links(prints: DataFrame, distance: int = 4) -> DataFrame:
     return keyed.mapInArrow(link, "a long, b long")
 
 
-def with_groups(docs: DataFrame, keep: list[str], shingle_words: int = 4, distance: int = 4) -> DataFrame:
+def with_groups(docs: DataFrame, keep: list[str], shingle_words: int = 4, distance: int = 4, many: int = 1000) -> DataFrame:
     """The columns ``keep`` (doc_id among them) of every row with its simhash, ``root`` and component_id.
 
     The root is the smallest fingerprint of the component, which has one even if no row has an id.
+    Fingerprints of over ``many`` rows are joined apart from the others, so that their rows stay spread.
     """
     prints = settled(with_fingerprints(docs, shingle_words, keep))
-    least = prints.groupBy("simhash").agg(F.min("doc_id").alias("least"))
+    least = settled(prints.groupBy("simhash").agg(F.min("doc_id").alias("least"), F.count("*").alias("rows")))
     groups = linked_groups(near_links(prints, distance))
     linked = with_least(least.join(groups.withColumnRenamed("member", "simhash"), "simhash"), "root", "least", "reached")
-    named = least.join(linked.select("simhash", "root", "reached"), "simhash", "left").select(
-        "simhash", F.coalesce("root", "simhash").alias("root"), F.coalesce("reached", "least").alias("component_id"))
-    return prints.join(named, "simhash")
+    named = settled(least.join(linked.select("simhash", "root", "reached"), "simhash", "left").select(
+        "simhash", F.coalesce("root", "simhash").alias("root"), F.coalesce("reached", "least").alias("component_id"), "rows"))
+    common = small_side(settled(named.where(F.col("rows") > many)))
+    rare = prints.join(common, "simhash", "left_anti").join(named.where(F.col("rows") <= many), "simhash")
+    return prints.join(common, "simhash").unionByName(rare).drop("rows")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:
