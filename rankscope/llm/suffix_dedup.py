@@ -12,6 +12,9 @@ A line that very many documents share would make one huge group of different sur
 strings across such a common anchor are cut into slices by how far they begin before it. All
 strings of a slice contain the same stretch around the anchor, so slices are sent by that stretch
 and the group spreads over all tasks.
+
+The number of key ranges is bounded. In a large corpus each range is cut further by a hash of the
+gram, and a task merges one such bin after the other, so its memory does not grow with the corpus.
 """
 
 from __future__ import annotations
@@ -33,6 +36,7 @@ from rankscope.llm.texts import slices
 
 GRAM = 40
 RUN_ENTRIES = 100_000
+MOST_RANGES = 4096
 GROUP_BYTES = 4 << 20
 COMMON = 10_000  # occurrences from which the strings across an anchor are cut into slices
 SLICES = 4
@@ -166,28 +170,29 @@ def slices_across(at: int, first: int, last: int, size: int) -> Iterator[tuple[i
             yield low, high, at - near, at - far + size
 
 
-def sorted_runs(batches: Iterator[pa.RecordBatch], size: int, splits: list[int], parts: int) -> Iterator[pa.RecordBatch]:
-    """Runs of the suffixes at the anchors named by ``places``, cut at the key ranges' limits.
+def sorted_runs(batches: Iterator[pa.RecordBatch], size: int, splits: list[int], parts: int,
+                bins: int) -> Iterator[pa.RecordBatch]:
+    """Runs of the suffixes at the anchors named by ``places``, cut by key range and bin.
 
-    Slices across anchors that ``common`` marks go to the part that their core's hash names.
+    Slices across anchors that ``common`` marks go to the part and bin that their core's hash names.
     Suffixes with equal surroundings in one run repeat for sure: their stretches are returned at
     once, and one of them goes on for all.
     """
-    found: dict[tuple[int, bytes, bytes], list[tuple]] = {}
+    found: dict[tuple[int, int, bytes, bytes], list[tuple]] = {}
 
     def flush() -> pa.RecordBatch:
         entries, sure = [], []
-        for (part, suffix, before), origins in sorted(found.items(), key=lambda e: e[0]):
+        for (part, place, suffix, before), origins in sorted(found.items(), key=lambda e: e[0]):
             if len(origins) > 1:
                 sure += [(key, check, at - len(before), at + len(suffix)) for key, check, at in origins]
-            entries.append((part, suffix, before, len(origins), origins[0] if len(origins) == 1 else None))
+            entries.append(((part, place), suffix, before, len(origins), origins[0] if len(origins) == 1 else None))
         found.clear()
-        runs = [(part, front_coded([e[1:] for e in run])) for part, run in groupby(entries, lambda e: e[0])]
-        rows = [(part, run, None, None, None, None) for part, run in runs]
-        rows += [(i % parts, None, *stretch) for i, stretch in enumerate(sure)]
-        kinds = [pa.int32(), pa.binary(), *[pa.int64()] * 4]
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [[]] * 6, kinds)],
-                                          ["part", "run", "id", "check", "begin", "end"])
+        rows = [(*where, front_coded([e[1:] for e in run]), None, None, None, None)
+                for where, run in groupby(entries, lambda e: e[0])]
+        rows += [(i % parts, 0, None, *stretch) for i, stretch in enumerate(sure)]
+        kinds = [pa.int32(), pa.int32(), pa.binary(), *[pa.int64()] * 4]
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [[]] * 7, kinds)],
+                                          ["part", "bin", "run", "id", "check", "begin", "end"])
 
     for rows, data, starts in slices(batches):
         at, first, last, _ = anchors(data, starts, size)
@@ -204,35 +209,44 @@ def sorted_runs(batches: Iterator[pa.RecordBatch], size: int, splits: list[int],
             origin = keys[r], checks[r], place
             if often:
                 for low, high, begin, end in slices_across(a, b, c, size):
-                    part = xxhash.xxh64_intdigest(raw[begin:end]) % parts
-                    found.setdefault((part, raw[a:high + size], raw[low:a]), []).append(origin)
+                    place, part = divmod(xxhash.xxh64_intdigest(raw[begin:end]), parts)
+                    found.setdefault((part, place % bins, raw[a:high + size], raw[low:a]), []).append(origin)
             else:
                 part = bisect_right(splits, int.from_bytes(raw[a:a + 7]))
-                found.setdefault((part, raw[a:c + size], raw[b:a]), []).append(origin)
+                place = xxhash.xxh64_intdigest(raw[a:a + GRAM]) % bins if bins > 1 else 0
+                found.setdefault((part, place, raw[a:c + size], raw[b:a]), []).append(origin)
         if len(found) > RUN_ENTRIES:
             yield flush()
     yield flush()
 
 
 def merge_runs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Merge the runs of one key range and return the repeated stretches of its suffixes."""
+    """Merge the runs of one key range, bin by bin, and return the repeated stretches of its suffixes."""
     def out(found: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in list(zip(*found)) or [[]] * 4],
                                           ["id", "check", "begin", "end"])
 
-    runs = []
+    def merge(runs: list[bytes]) -> Iterator[pa.RecordBatch]:
+        entries, held = [], 0
+        for shared, suffix, rest in merged([decoded(run) for run in runs]):
+            if shared < GRAM and held > GROUP_BYTES:
+                yield out(list(repeated_stretches(entries, size)))
+                entries, held = [], 0
+            entries.append((suffix, *rest))
+            held += len(suffix) + len(rest[0])
+        if entries:
+            yield out(list(repeated_stretches(entries, size)))
+
+    runs, current = [], 0
     for batch in batches:
-        runs += [decoded(run) for run in batch.column(1).drop_null().to_pylist()]
         yield batch.filter(batch.column(1).is_null()).select(["id", "check", "begin", "end"])
-    entries, held = [], 0
-    for shared, suffix, rest in merged(runs):
-        if shared < GRAM and held > GROUP_BYTES:
-            yield out(list(repeated_stretches(entries, size)))
-            entries, held = [], 0
-        entries.append((suffix, *rest))
-        held += len(suffix) + len(rest[0])
-    if entries:
-        yield out(list(repeated_stretches(entries, size)))
+        for place, run in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            if place != current:
+                yield from merge(runs)
+                runs, current = [], place
+            if run is not None:
+                runs.append(run)
+    yield from merge(runs)
 
 
 def repeated_anchors(found: DataFrame, common: int) -> DataFrame:
@@ -251,8 +265,12 @@ def repeated_anchors(found: DataFrame, common: int) -> DataFrame:
             .where(n.isNotNull()).select("id", "check", "head", "pos", (n > common).alias("common")))
 
 
-def repeated_strings(docs: DataFrame, size: int, common: int = COMMON) -> DataFrame:
-    """Stretches (id, check, begin, end) that repeated strings cover in documents (id, check, text)."""
+def repeated_strings(docs: DataFrame, size: int, common: int = COMMON, most_ranges: int = MOST_RANGES,
+                     bin_entries: int = RUN_ENTRIES // 2) -> DataFrame:
+    """Stretches (id, check, begin, end) that repeated strings cover in documents (id, check, text).
+
+    About ``bin_entries`` suffixes are merged at a time, in at most ``most_ranges`` tasks.
+    """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, starts in slices(batches):
             at, _, _, grams = anchors(data, starts, size)
@@ -269,7 +287,8 @@ def repeated_strings(docs: DataFrame, size: int, common: int = COMMON) -> DataFr
         F.collect_set(F.struct("pos", "head", "common")).alias("places")))
     total = by_doc.agg(F.sum(F.aggregate("places", F.lit(0).cast("long"), lambda n, p: n + F.when(
         p["common"], SLICES).otherwise(1)))).first()[0] or 0
-    parts = max(12, total // (RUN_ENTRIES // 2))
+    parts = max(12, min(most_ranges, total // bin_entries))
+    bins = -(-total // (parts * bin_entries)) or 1
     shares = [i / parts for i in range(1, parts)]
     splits = by_doc.select(F.explode("places").alias("p")).where("not p.common").agg(
         F.percentile_approx("p.head", shares, 10 * parts)).first()[0] or []
@@ -278,9 +297,10 @@ def repeated_strings(docs: DataFrame, size: int, common: int = COMMON) -> DataFr
                            F.col("places.pos").alias("places"), F.col("places.common").alias("common"))
     runs = (docs.join(places, F.col("id").eqNullSafe(F.col("of")) & (F.col("check") == F.col("of_check")))
             .select("id", "check", "text", "places", "common")
-            .mapInArrow(lambda b: sorted_runs(b, size, splits, parts),
-                        "part int, run binary, id long, check long, begin long, end long"))
-    return runs.repartition(parts, "part").mapInArrow(
+            .mapInArrow(lambda b: sorted_runs(b, size, splits, parts, bins),
+                        "part int, bin int, run binary, id long, check long, begin long, end long")
+            .repartition(parts, "part").drop("part"))
+    return (runs.sortWithinPartitions("bin") if bins > 1 else runs).mapInArrow(
         lambda b: merge_runs(b, size), "id long, check long, begin long, end long")
 
 
