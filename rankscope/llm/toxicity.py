@@ -41,9 +41,13 @@ CODES[ord("a"):ord("z") + 1] = CODES[ord("A"):ord("Z") + 1] = np.arange(1, 27)
 
 # Any look-alike, separator or long repeat may hide a word. Numbers, prices and dates are what they seem.
 DISGUISED = re.compile(rb"[0-9@$!|+(._*~ -]|([a-z])\1\1")
-NUMBER = re.compile(rb"[+$]?[0-9][0-9.,:/%*~_+-]*")
+NUMBER = re.compile(rb"[+$]?[0-9][0-9 .,:/%*~_+-]*")
 CACHED_WORDS = 400_000
-CELLS = 1 << 15  # characters decoded together, unless one spelling is longer
+CELLS = 1 << 15  # characters decoded together
+PIECE = 1000  # longer spellings are cut where that changes nothing
+MOST_READINGS = 1 + max(map(len, LOOK_ALIKES.values()))
+SIGN = f"[^a-z{re.escape(SEPARATORS + ''.join(LOOK_ALIKES))}]"
+CERTAIN = re.compile(rf"(.)(?!\1)([a-z])(?!\2)[a-z]|(?:({SIGN})(?!\3)){{5}}{SIGN}", re.S)
 
 
 def letter_model(docs: DataFrame) -> np.ndarray:
@@ -68,14 +72,11 @@ def letter_model(docs: DataFrame) -> np.ndarray:
     return np.log(0.9 * counts / counts.sum(2, keepdims=True) + 0.1 / LETTERS).astype(np.float32)
 
 
-def readings(written: str, whole: bool = False) -> list[list[tuple[int, float]]]:
+def readings(written: str, whole: bool = False) -> Iterator[list[tuple[int, float]]]:
     """The lattice of a spelling: for each character its letters and costs (-1: dropped).
 
-    A ``whole`` spelling is one word: its separators divide nothing and its double letters are meant.
+    The double letters of a ``whole`` word are meant.
     """
-    if whole:
-        written = written.translate(JOINED)
-    lattice = []
     for i, char in enumerate(written):
         code = ord(char) - 96 if "a" <= char <= "z" else 0
         options = [(ord(x) - 96, SWAPPED) for x in LOOK_ALIKES.get(char, "")] or [(code, 0.0)]
@@ -86,61 +87,107 @@ def readings(written: str, whole: bool = False) -> list[list[tuple[int, float]]]
             options.append((-1, HALVED))
         elif not code:
             options.append((-1, LOST))
-        lattice.append(options)
-    return lattice
+        yield options
+
+
+def pieces(written: str) -> list[str]:
+    """Cut a long spelling where its best reading on one side does not depend on the other.
+
+    That is so behind two letters that can only be themselves, and behind five signs that are no
+    letters: dropping them all costs more than any word end. Both sides get the last two characters.
+    """
+    cuts = [0]
+    while certain := CERTAIN.search(written, cuts[-1] + PIECE):
+        cuts.append(certain.end() - 2)
+    return [written[a:b and b + 2] for a, b in zip(cuts, [*cuts[1:], None])]
+
+
+def best_paths(score: np.ndarray, letter: np.ndarray, cost: np.ndarray, model: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Go on with Viterbi paths over some characters: the new scores, and the letter before each pair.
+
+    Scores are by spelling and by the last two letters read. The letter before is -1 where nothing was read.
+    """
+    came = np.full((len(letter), *score.shape), -1, np.int8)
+    for t in range(len(letter)):
+        ended = letter[t, :, 0] == -2
+        new = np.full_like(score, -np.inf)
+        new[ended] = score[ended]
+        for k in range(letter.shape[2]):
+            code = letter[t, :, k]
+            dropped = np.flatnonzero(code == -1)
+            stay = score[dropped] - cost[t, dropped, k, None, None]
+            came[t, dropped] = np.where(stay > new[dropped], -1, came[t, dropped])
+            new[dropped] = np.maximum(new[dropped], stay)
+            read = np.flatnonzero(code >= 0)
+            if len(read):
+                c = code[read]
+                paths = score[read] + model[:, :, c].transpose(2, 0, 1)
+                before, best = paths.argmax(1), paths.max(1) - cost[t, read, k, None]
+                better = best > new[read, :, c]
+                came[t, read, :, c] = np.where(better, before, came[t, read, :, c])
+                new[read, :, c] = np.where(better, best, new[read, :, c])
+        score = new
+    return score, came
 
 
 def decode(spellings: list[str], model: np.ndarray, whole: bool = False) -> list[str]:
     """The likeliest reading of each spelling: words of a to z divided by spaces.
 
-    One Viterbi pass over all lattices together; a state is the last two letters read.
+    Separators divide nothing in a ``whole`` word. Long spellings are read in pieces, many at a time.
+    """
+    cut = [pieces(s.translate(JOINED) if whole else s) for s in spellings]
+    found = iter(decode_together([p for parts in cut for p in parts], model, whole))
+    out = []
+    for parts in cut:
+        text = [next(found)]
+        for part in parts[1:]:
+            text.append(next(found)[2:] if "a" <= part[0] <= "z" else " " + next(found))
+        out.append(" ".join("".join(text).split()))
+    return out
+
+
+def decode_together(spellings: list[str], model: np.ndarray, whole: bool) -> list[str]:
+    """Viterbi passes over the lattices of up to 256 spellings of about one length.
+
+    The letters before are kept for ``CELLS`` characters at a time. A longer spelling keeps the scores
+    between such stretches and goes over each once more on the way back.
     """
     out = [""] * len(spellings)
     by_size = sorted(range(len(spellings)), key=lambda i: -len(spellings[i]))
     while by_size:
-        together = min(256, max(1, CELLS // max(1, len(spellings[by_size[0]]))))
+        longest = len(spellings[by_size[0]])
+        together = min(256, max(1, CELLS // max(1, longest)))
         rows, by_size = by_size[:together], by_size[together:]
-        lattices = [readings(spellings[i], whole) for i in rows]
-        n, longest = len(rows), max(map(len, lattices))
-        width = max((len(o) for lattice in lattices for o in lattice), default=1)
-        letter = np.full((longest, n, width), -2)
-        cost = np.zeros((longest, n, width), np.float32)
-        for r, lattice in enumerate(lattices):
-            for t, options in enumerate(lattice):
+        letter = np.full((longest, len(rows), MOST_READINGS), -2, np.int8)
+        cost = np.zeros(letter.shape, np.float32)
+        for r, i in enumerate(rows):
+            for t, options in enumerate(readings(spellings[i], whole)):
                 for k, (code, price) in enumerate(options):
                     letter[t, r, k], cost[t, r, k] = code, price
-        score = np.full((n, LETTERS, LETTERS), -np.inf, np.float32)
+        width = next((k for k in range(MOST_READINGS, 1, -1) if (letter[:, :, k - 1] > -2).any()), 1)
+        letter, cost = letter[:, :, :width], cost[:, :, :width]
+        score = np.full((len(rows), LETTERS, LETTERS), -np.inf, np.float32)
         score[:, 0, 0] = 0
-        came = np.full((longest, n, LETTERS, LETTERS), -1, np.int8)  # letter before the pair; -1: nothing was read
-        for t in range(longest):
-            ended = letter[t, :, 0] == -2
-            new = np.full_like(score, -np.inf)
-            new[ended] = score[ended]
-            for k in range(width):
-                code = letter[t, :, k]
-                dropped = np.flatnonzero(code == -1)
-                stay = score[dropped] - cost[t, dropped, k, None, None]
-                came[t, dropped] = np.where(stay > new[dropped], -1, came[t, dropped])
-                new[dropped] = np.maximum(new[dropped], stay)
-                read = np.flatnonzero(code >= 0)
-                if len(read):
-                    c = code[read]
-                    paths = score[read] + model[:, :, c].transpose(2, 0, 1)
-                    before, best = paths.argmax(1), paths.max(1) - cost[t, read, k, None]
-                    better = best > new[read, :, c]
-                    came[t, read, :, c] = np.where(better, before, came[t, read, :, c])
-                    new[read, :, c] = np.where(better, best, new[read, :, c])
-            score = new
-        final = (score + model[:, :, 0]).reshape(n, -1).argmax(1)
+        begins, scores, came = range(0, longest, CELLS), [], None
+        for begin in begins:
+            scores.append(score)
+            score, came = best_paths(score, letter[begin:begin + CELLS], cost[begin:begin + CELLS], model)
+            score -= score.max((1, 2), keepdims=True)
+        pairs = [divmod(int(x), LETTERS) for x in (score + model[:, :, 0]).reshape(len(rows), -1).argmax(1)]
+        found: list[list[str]] = [[] for _ in rows]
+        for begin in reversed(begins):
+            if begin != begins[-1]:
+                came = best_paths(scores[begin // CELLS], letter[begin:begin + CELLS], cost[begin:begin + CELLS], model)[1]
+            for r, i in enumerate(rows):
+                a, b = pairs[r]
+                for t in range(min(len(came), len(spellings[i]) - begin) - 1, -1, -1):
+                    before = int(came[t, r, a, b])
+                    if before >= 0:
+                        found[r].append(chr(96 + b) if b else " ")
+                        a, b = before, a
+                pairs[r] = a, b
         for r, i in enumerate(rows):
-            a, b = divmod(int(final[r]), LETTERS)
-            found = []
-            for t in range(len(lattices[r]) - 1, -1, -1):
-                before = int(came[t, r, a, b])
-                if before >= 0:
-                    found.append(chr(96 + b) if b else " ")
-                    a, b = before, a
-            out[i] = " ".join("".join(reversed(found)).split())
+            out[i] = " ".join("".join(reversed(found[r])).split())
     return out
 
 

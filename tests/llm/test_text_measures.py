@@ -1,6 +1,8 @@
 """Per-document measures against plain Python versions."""
 
+import itertools
 import os
+import random
 import re
 from collections import Counter
 
@@ -56,6 +58,44 @@ def test_disguised_words_are_restored(spark):
     assert toxicity.decode(spellings, model) == ["idiot"] * len(spellings)
 
 
+def letter_chances():
+    """A made-up character model."""
+    chances = np.random.default_rng(1).gamma(0.3, size=(27, 27, 27)) + 1e-3
+    return np.log(0.9 * chances / chances.sum(2, keepdims=True) + 0.1 / 27).astype(np.float32)
+
+
+@pytest.mark.parametrize("whole", [False, True])
+def test_decoding_equals_trying_all_readings(whole):
+    model, rng = letter_chances(), random.Random(3)
+
+    def worth(path):
+        a = b = total = 0
+        for letter, cost in path:
+            total -= cost
+            if letter >= 0:
+                total, a, b = total + float(model[a, b, letter]), b, letter
+        return total + float(model[a, b, 0])
+
+    spellings = ["".join(rng.choices("aab01|!. -éx", k=rng.randint(0, 7))) for _ in range(200)]
+    for spelling, found in zip(spellings, toxicity.decode(spellings, model, whole)):
+        lattice = toxicity.readings(spelling.translate(toxicity.JOINED) if whole else spelling, whole)
+        best = max(itertools.product(*lattice), key=worth)
+        assert found == " ".join("".join(chr(96 + x) if x else " " for x, _ in best if x >= 0).split())
+
+
+@pytest.mark.parametrize("whole", [False, True])
+@pytest.mark.parametrize("signs", ["abcdefg01|!. -éxü", "语言模型数据1aé"])
+def test_long_spellings_are_read_piece_by_piece(monkeypatch, signs, whole):
+    model, rng = letter_chances(), random.Random(4)
+    spellings = ["".join(rng.choices(signs, k=rng.randint(50, 300))) for _ in range(50)]
+    expected = toxicity.decode(spellings, model, whole)
+    monkeypatch.setattr(toxicity, "CELLS", 32)
+    assert toxicity.decode(spellings, model, whole) == expected
+    monkeypatch.setattr(toxicity, "PIECE", 10)
+    assert sum(len(toxicity.pieces(s)) for s in spellings) > 2 * len(spellings)
+    assert toxicity.decode(spellings, model, whole) == expected
+
+
 def test_disguised_texts_score_as_toxic(spark):
     # Made-up texts: mildly rude words, plain where labelled and disguised elsewhere.
     rude = ["idiot", "moron", "ass", "poop"]
