@@ -21,6 +21,6 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, folds: int,
     usable = labels.select(F.col("doc_id").alias("id"), F.col(label).cast("double").alias("label")).where(
         (fold("doc_id", folds) != held_out) & F.col(label).isNotNull())
     share = min(1.0, size / max(1, usable.count()))
-    chosen = usable.where(F.pmod(F.xxhash64("id", F.lit(label)), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = usable.where(F.shiftrightunsigned(F.xxhash64("id", F.lit(label)), 11) < int(share * 2**53))
     return (docs.select("doc_id", "text").where("text is not null")
             .join(F.broadcast(chosen), F.col("doc_id") == F.col("id")).select("text", "label"))
