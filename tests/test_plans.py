@@ -37,6 +37,13 @@ def test_version_selection_limits_before_the_shuffle(spark, folder):
     assert "WindowGroupLimit" in text
 
 
+def test_facts_are_dealt_out_before_they_are_sorted(spark, folder):
+    tree = plan(facts_reports.facts_current(spark, folder)).split("\n\n")[0]
+    before_the_shuffle = tree.split("Exchange")[-1]
+    assert "Scan parquet" in before_the_shuffle
+    assert "Sort" not in before_the_shuffle and "WindowGroupLimit" not in before_the_shuffle
+
+
 def test_check_day_filter_is_pushed(spark, folder):
     text = plan(comparisons.snapshot_diff(spark, folder))
     assert "GreaterThanOrEqual(checked_at,2025-05-01T00:00)" in text
