@@ -21,8 +21,11 @@ from pyspark.sql import functions as F
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str],
                          fmt: str = "parquet") -> None:
-    """Write ``df`` replacing only the partitions it contains."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write ``df`` replacing only the partitions it contains.
+
+    Tables that are rewritten batch by batch are packed with Zstandard, as they are written often.
+    """
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
      .partitionBy(*partition_by).format(fmt).save(path))
 
 

@@ -45,6 +45,21 @@ def current_of_days(spark: SparkSession, table: str, days: list) -> DataFrame:
     return read_current(spark, table).where(F.col("day").isin(days))
 
 
+def merged_days(spark: SparkSession, batch: DataFrame, table: str) -> DataFrame:
+    """Current facts of all days in ``batch``, from its valid rows and those stored at ``table``.
+
+    Stored and new rows are dealt out together, once, by day and share of the
+    day's pages; so a day gets a few files and not one from every task.
+    """
+    rows = batch.where(fact_is_valid()).select(*FACT_COLUMNS)
+    days = [r[0] for r in rows.select("day").distinct().collect()]
+    if table_exists(spark, table):
+        rows = current_of_days(spark, table, days).unionByName(rows)
+    shares = -(-4 * int(spark.conf.get("spark.sql.shuffle.partitions")) // max(1, len(days)))
+    dealt = rows.withColumn("_share", F.pmod(F.xxhash64("page"), F.lit(shares)))
+    return latest_versions(dealt, ["day", "_share"]).drop("_share")
+
+
 def merge_current(spark: SparkSession, batch: DataFrame, table: str) -> None:
     """Merge valid rows of ``batch`` into the current-facts table at ``table``.
 
@@ -53,13 +68,7 @@ def merge_current(spark: SparkSession, batch: DataFrame, table: str) -> None:
     and swaps the partitions at commit, so the old files stay readable while
     the job (and any retried task) runs.
     """
-    incoming = latest_versions(batch.where(fact_is_valid()).select(*FACT_COLUMNS))
-    if table_exists(spark, table):
-        days = [r[0] for r in incoming.select("day").distinct().collect()]
-        combined = current_of_days(spark, table, days).unionByName(incoming)
-    else:
-        combined = incoming
-    overwrite_partitions(latest_versions(combined), table, ["day"])
+    overwrite_partitions(merged_days(spark, batch, table), table, ["day"])
 
 
 def start_facts_ingest(spark: SparkSession, landing: str, table: str, checkpoint: str,

@@ -44,6 +44,17 @@ def test_facts_are_dealt_out_before_they_are_sorted(spark, folder):
     assert "Sort" not in before_the_shuffle and "WindowGroupLimit" not in before_the_shuffle
 
 
+def test_a_batch_and_the_stored_facts_are_shuffled_once(spark, folder, scratch_dir):
+    from rankscope.plans import saving
+    from rankscope.sources.tables import search_facts
+    from rankscope.streaming.facts import merged_days
+
+    table = os.path.join(scratch_dir, "current")
+    saving.upsert_current_facts(spark, folder, table)
+    tree = plan(merged_days(spark, search_facts(spark, folder), table)).split("\n\n")[0]
+    assert tree.count("Scan parquet") == 2 and tree.count("Exchange") == 1
+
+
 def test_check_day_filter_is_pushed(spark, folder):
     text = plan(comparisons.snapshot_diff(spark, folder))
     assert "GreaterThanOrEqual(checked_at,2025-05-01T00:00)" in text
