@@ -46,9 +46,12 @@ def facts_daily_domain(facts: DataFrame) -> DataFrame:
 
 
 def facts_daily_keyword(facts: DataFrame) -> DataFrame:
-    """Per key and day across pages and devices, with the number of pages."""
+    """Per key and day across pages and devices, with the number of pages.
+
+    Facts are dealt out by key and day once, for the version selection and both counts.
+    """
     named = facts.where(F.col("keyword").isNotNull())
-    return (current_facts(named).groupBy(*KEY, "day").agg(
+    return (current_facts(named, [*KEY, "day"]).groupBy(*KEY, "day").agg(
         *_totals(), F.countDistinct("page").alias("pages")))
 
 

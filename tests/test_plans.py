@@ -44,6 +44,11 @@ def test_facts_are_dealt_out_before_they_are_sorted(spark, folder):
     assert "Sort" not in before_the_shuffle and "WindowGroupLimit" not in before_the_shuffle
 
 
+@pytest.mark.parametrize("job", [facts_reports.facts_daily_keyword])
+def test_reports_by_key_shuffle_facts_once(spark, folder, job):
+    assert plan(job(spark, folder)).split("\n\n")[0].count("Exchange") == 1
+
+
 def test_a_batch_and_the_stored_facts_are_shuffled_once(spark, folder, scratch_dir):
     from rankscope.plans import saving
     from rankscope.sources.tables import search_facts
