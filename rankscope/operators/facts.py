@@ -149,10 +149,11 @@ def rolling_keyword_position(facts: DataFrame, days: int = 7) -> DataFrame:
     """Trailing ``days``-day totals per key, for every day the key has data.
 
     Facts are first rolled up to one row per key and day, so each key's
-    window holds at most one row per calendar day.
+    window holds at most one row per calendar day. They are dealt out by key
+    once, for the version selection, the rollup and the window.
     """
     named = facts.where(F.col("keyword").isNotNull())
-    daily = (current_facts(named).groupBy(*KEY, "day").agg(
+    daily = (current_facts(named, KEY).groupBy(*KEY, "day").agg(
         F.sum("impressions").alias("imp"), F.sum("clicks").alias("clk"),
         F.sum(F.col("position") * F.col("impressions")).alias("wpos")))
     w = (Window.partitionBy(*KEY).orderBy(F.unix_date("day"))

@@ -44,7 +44,7 @@ def test_facts_are_dealt_out_before_they_are_sorted(spark, folder):
     assert "Sort" not in before_the_shuffle and "WindowGroupLimit" not in before_the_shuffle
 
 
-@pytest.mark.parametrize("job", [facts_reports.facts_daily_keyword])
+@pytest.mark.parametrize("job", [facts_reports.facts_daily_keyword, facts_reports.rolling_keyword_position])
 def test_reports_by_key_shuffle_facts_once(spark, folder, job):
     assert plan(job(spark, folder)).split("\n\n")[0].count("Exchange") == 1
 
