@@ -101,9 +101,10 @@ def page_decay(facts: DataFrame, months: dict[str, tuple[str, str]]) -> DataFram
 def landing_page_switches(facts: DataFrame) -> DataFrame:
     """Weeks in which another page leads a key than in the last earlier week with a leader.
 
-    A page leads with over half of the key's impressions in a week that starts on Monday.
+    A page leads with over half of the key's impressions in a week that starts on Monday. Facts are
+    dealt out by key once, which serves every step.
     """
-    named = sound_facts(facts.where("keyword is not null")).withColumn("week", F.date_trunc("week", "day").cast("date"))
+    named = sound_facts(facts.where("keyword is not null"), KEY).withColumn("week", F.date_trunc("week", "day").cast("date"))
     pages = named.groupBy(*KEY, "week", landing_page().alias("page")).agg(
         F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"),
         F.sum(F.col("position") * F.col("impressions")).alias("weighted"))

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from rankscope.plans import (collector, collector_runs, comparisons, facts_reports,
+from rankscope.plans import (click_reports, collector, collector_runs, comparisons, facts_reports,
                              history_reports, snapshot_jobs, watchlist_jobs)
 
 from conftest import data_root
@@ -44,7 +44,8 @@ def test_facts_are_dealt_out_before_they_are_sorted(spark, folder):
     assert "Sort" not in before_the_shuffle and "WindowGroupLimit" not in before_the_shuffle
 
 
-@pytest.mark.parametrize("job", [facts_reports.facts_daily_keyword, facts_reports.rolling_keyword_position])
+@pytest.mark.parametrize("job", [facts_reports.facts_daily_keyword, facts_reports.rolling_keyword_position,
+                                 click_reports.landing_page_switches])
 def test_reports_by_key_shuffle_facts_once(spark, folder, job):
     assert plan(job(spark, folder)).split("\n\n")[0].count("Exchange") == 1
 
