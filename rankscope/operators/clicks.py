@@ -1,6 +1,6 @@
 """What earns and costs clicks: expected clicks, drivers of change, decaying pages, monthly winners.
 
-All reports read the current facts (``functions.facts.sound_facts``). Text is compared exactly.
+All reports read the current facts without NaN positions (``functions.facts``). Text is compared exactly.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankscope.functions.columns import KEY, between_days, safe_ratio
-from rankscope.functions.facts import fact_is_valid, sound_facts
+from rankscope.functions.facts import fact_is_valid, sound_facts, sound_measures_by_key
 
 TAIL = 21
 
@@ -132,7 +132,7 @@ def monthly_report(facts: DataFrame) -> DataFrame:
         return F.coalesce(F.sum(F.when(F.col("now") == now, value)), F.lit(0))
 
     weighted = F.col("position") * F.col("impressions")
-    per_keyword = (sound_facts(facts).select("*", sides.alias("side")).select("*", "side.*").groupBy("domain", "month", "keyword").agg(
+    per_keyword = (sound_measures_by_key(facts).select("*", sides.alias("side")).select("*", "side.*").groupBy("domain", "month", "keyword").agg(
         *(side(v, now).alias(f"{name}{n}") for n, now in (("", True), ("_before", False))
           for name, v in (("clicks", F.col("clicks")), ("impressions", F.col("impressions")), ("weighted", weighted)))))
     rise = F.col("clicks") - F.col("clicks_before")

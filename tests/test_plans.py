@@ -4,6 +4,7 @@ where YAML is parsed."""
 import contextlib
 import io
 import os
+import re
 
 import pytest
 
@@ -20,6 +21,12 @@ def plan(df) -> str:
     return out.getvalue()
 
 
+def inputs(df, node: str = "Exchange") -> list[str]:
+    """The columns that go into each node of a kind, by default into each shuffle."""
+    return [part.split("Input")[1].split("\n")[0] for part in plan(df).split("\n\n")
+            if re.match(rf"\n*\(\d+\) {node}", part)]
+
+
 @pytest.fixture(scope="module")
 def folder():
     return os.path.join(data_root(), "sf0.001")
@@ -50,6 +57,13 @@ def test_reports_by_key_shuffle_facts_once(spark, folder, job):
     assert plan(job(spark, folder)).split("\n\n")[0].count("Exchange") == 1
 
 
+@pytest.mark.parametrize("job", [
+    click_reports.monthly_report])
+def test_reports_that_add_up_measures_shuffle_no_pages(spark, folder, job):
+    moved = inputs(job(spark, folder))
+    assert moved and not any("page#" in columns for columns in moved)
+
+
 def test_a_batch_and_the_stored_facts_are_shuffled_once(spark, folder, scratch_dir):
     from rankscope.plans import saving
     from rankscope.sources.tables import search_facts
