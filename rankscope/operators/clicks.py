@@ -44,7 +44,7 @@ def expected_clicks(facts: DataFrame, start: str, end: str) -> DataFrame:
     filter would split the version selection that the curve shares.
     """
     impressions = F.col("impressions")
-    return (with_usual_ctr(sound_facts(facts)).groupBy(*KEY).agg(
+    return (with_usual_ctr(sound_measures_by_key(facts)).groupBy(*KEY).agg(
         in_period(F.when(F.col("keyword").isNotNull(), impressions), start, end).alias("impressions"), in_period("clicks", start, end).alias("clicks"),
         in_period(F.col("position") * impressions, start, end).alias("weighted"),
         in_period(F.col("usual") * impressions, start, end).alias("expected_clicks"))
