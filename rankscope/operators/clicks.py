@@ -62,7 +62,7 @@ def click_change_drivers(facts: DataFrame, before: tuple[str, str], after: tuple
     """
     sums = [in_period(v, *period).alias(f"{name}_{side}") for side, period in (("a", before), ("b", after))
             for name, v in (("i", "impressions"), ("k", "clicks"), ("e", F.col("usual") * F.col("impressions")))]
-    keys = with_usual_ctr(sound_facts(facts)).groupBy(*KEY).agg(*sums).where("i_a is not null or i_b is not null")
+    keys = with_usual_ctr(sound_measures_by_key(facts)).groupBy(*KEY).agg(*sums).where("i_a is not null or i_b is not null")
     rate = {c: F.col(c) / F.col(f"i_{c[-1]}") for c in ("k_a", "k_b", "e_a", "e_b")}
     i_a, i_b, none = F.col("i_a"), F.col("i_b"), F.lit(0.0)
     parts = keys.groupBy("domain").agg(
