@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankscope.functions.columns import FACT_KEY, KEY, between_days, safe_ratio
-from rankscope.functions.facts import (current_facts, fact_is_valid, fact_reject_reason,
-                                       version_order)
+from rankscope.functions.facts import (current_facts, current_measures, fact_is_valid,
+                                       fact_reject_reason, version_order)
 
 FACT_COLUMNS = ["day", "domain", "page", "keyword", "country", "device", "impressions",
                 "clicks", "position", "loaded_at"]
@@ -39,7 +39,7 @@ def facts_current(facts: DataFrame) -> DataFrame:
 
 def facts_daily_domain(facts: DataFrame) -> DataFrame:
     """Per property and day: rows, impressions, clicks, weighted position, CTR."""
-    return (current_facts(facts).groupBy("domain", "day").agg(
+    return (current_measures(facts, ["domain", "day"], ["domain", "day"]).groupBy("domain", "day").agg(
         F.count("*").alias("rows"), *_totals())
         .withColumn("ctr", safe_ratio(F.col("clicks"), F.col("impressions")))
         .select("domain", "day", "rows", "impressions", "clicks", "position", "ctr"))

@@ -58,7 +58,8 @@ def test_reports_by_key_shuffle_facts_once(spark, folder, job):
 
 
 @pytest.mark.parametrize("job", [
-    click_reports.monthly_report, click_reports.expected_clicks, click_reports.click_change_drivers])
+    click_reports.monthly_report, click_reports.expected_clicks, click_reports.click_change_drivers,
+    facts_reports.facts_daily_domain])
 def test_reports_that_add_up_measures_shuffle_no_pages(spark, folder, job):
     moved = inputs(job(spark, folder))
     assert moved and not any("page#" in columns for columns in moved)
