@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from rankscope.functions.columns import KEY, between_days
-from rankscope.functions.facts import sound_facts
+from rankscope.functions.facts import sound_facts, sound_measures_by_key
 from rankscope.sources import watchlists as wl
 from rankscope.sources.tables import search_facts, watch_docs
 
@@ -33,6 +33,10 @@ def loose_forms(keywords: pd.Series) -> pd.Series:
     return keywords.map(loose_form, na_action="ignore")
 
 
+# Else Spark infers a filter from joins on the form and computes it for every fact, and selects facts anew for that.
+loose_forms = loose_forms.asNondeterministic()
+
+
 def current_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores (account, domain, country, keywords) as listed, those without keywords included."""
     parsed = wl.parse_documents(wl.current_versions(watch_docs(spark, data_dir))).where("valid")
@@ -40,9 +44,13 @@ def current_stores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def searched(facts: DataFrame, places: DataFrame) -> DataFrame:
-    """Impressions and clicks of every key searched in the given (domain, country) places."""
-    named = facts.where("keyword is not null").join(places, ["domain", "country"], "left_semi")
-    return sound_facts(named).groupBy(*KEY).agg(F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"))
+    """Impressions and clicks of every key searched in the given (domain, country) places.
+
+    Facts are added up first, so only sums are dealt out by place, where a large property would be one group.
+    """
+    sums = sound_measures_by_key(facts.where("keyword is not null")).groupBy(*KEY).agg(
+        F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"))
+    return sums.join(places, ["domain", "country"], "left_semi").select(*KEY, "impressions", "clicks")
 
 
 def watchlist_repair(spark: SparkSession, data_dir: str) -> DataFrame:

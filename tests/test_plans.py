@@ -9,7 +9,7 @@ import re
 import pytest
 
 from rankscope.plans import (click_reports, collector, collector_runs, comparisons, facts_reports,
-                             history_reports, snapshot_jobs, watchlist_jobs)
+                             history_reports, snapshot_jobs, watchlist_advice, watchlist_jobs)
 
 from conftest import data_root
 
@@ -59,12 +59,17 @@ def test_reports_by_key_shuffle_facts_once(spark, folder, job):
 
 @pytest.mark.parametrize("job", [
     click_reports.monthly_report, click_reports.expected_clicks, click_reports.click_change_drivers,
-    facts_reports.facts_daily_domain])
+    facts_reports.facts_daily_domain, watchlist_advice.watchlist_repair])
 def test_reports_that_add_up_measures_shuffle_no_pages(spark, folder, job):
     moved = inputs(job(spark, folder))
     assert moved and not any("page#" in columns for columns in moved)
 
 
+def test_loose_forms_are_not_computed_for_every_fact(spark, folder):
+    words = inputs(watchlist_advice.watchlist_repair(spark, folder), "ArrowEvalPython")
+    assert words and not any("impressions#" in columns for columns in words)
+
+
 def test_a_batch_and_the_stored_facts_are_shuffled_once(spark, folder, scratch_dir):
     from rankscope.plans import saving
     from rankscope.sources.tables import search_facts
