@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankscope.functions.columns import between_days
-from rankscope.functions.facts import current_facts, fact_is_valid
+from rankscope.functions.facts import current_measures, fact_is_valid
 from rankscope.operators import clusters, ctr_model
 from rankscope.operators import facts as ops
 from rankscope.sources.tables import search_facts
@@ -81,7 +81,7 @@ def position_quantiles_approx(spark: SparkSession, data_dir: str, start: str = M
 
 
 def ctr_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ctr_model.ctr_curve_fit(spark, current_facts(search_facts(spark, data_dir)))
+    return ctr_model.ctr_curve_fit(spark, current_measures(search_facts(spark, data_dir), []))
 
 
 def keyword_page_clusters(spark: SparkSession, data_dir: str, start: str = MONTH_START,

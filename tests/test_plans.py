@@ -59,8 +59,9 @@ def test_reports_by_key_shuffle_facts_once(spark, folder, job):
 
 @pytest.mark.parametrize("job", [
     click_reports.monthly_report, click_reports.expected_clicks, click_reports.click_change_drivers,
-    facts_reports.facts_daily_domain, watchlist_advice.watchlist_repair])
-def test_reports_that_add_up_measures_shuffle_no_pages(spark, folder, job):
+    facts_reports.facts_daily_domain, watchlist_advice.watchlist_repair, facts_reports.ctr_curve_fit])
+def test_reports_that_add_up_measures_shuffle_no_pages(spark, folder, job, monkeypatch):
+    monkeypatch.setattr(facts_reports.ctr_model, "ctr_curve_fit", lambda spark, facts: facts)
     moved = inputs(job(spark, folder))
     assert moved and not any("page#" in columns for columns in moved)
 
