@@ -112,7 +112,7 @@ def ctr_by_position(facts: DataFrame, last_bucket: int = 21) -> DataFrame:
     """Observed CTR by the integer part of the position; the tail is one bucket."""
     bucket = (F.when(F.col("position") < last_bucket, F.floor("position"))
               .otherwise(F.lit(last_bucket)).cast("int"))
-    return (current_facts(facts).groupBy(bucket.alias("bucket")).agg(
+    return (current_measures(facts, []).groupBy(bucket.alias("bucket")).agg(
         F.count("*").alias("rows"), F.sum("impressions").alias("impressions"),
         F.sum("clicks").alias("clicks"))
         .withColumn("ctr", safe_ratio(F.col("clicks"), F.col("impressions"))))
