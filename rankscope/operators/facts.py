@@ -132,8 +132,8 @@ def device_split(facts: DataFrame) -> DataFrame:
 
 def anonymized_share(facts: DataFrame) -> DataFrame:
     """Per property and month: the part of traffic reported without a query."""
-    anon = F.col("keyword").isNull()
-    return (current_facts(facts)
+    anon = F.col("anonymized")
+    return (current_measures(facts, ["domain", "day", F.col("keyword").isNull().alias("anonymized")], ["domain", "day"])
             .groupBy("domain", F.trunc("day", "month").alias("month")).agg(
                 F.sum("impressions").alias("impressions"),
                 F.sum("clicks").alias("clicks"),
