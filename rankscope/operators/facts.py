@@ -124,7 +124,8 @@ def device_split(facts: DataFrame) -> DataFrame:
     The share divides by the property's total with a window over the already
     aggregated (domain, device) rows, which number a handful per property.
     """
-    per_device = current_facts(facts).groupBy("domain", "device").agg(*_totals())
+    current = current_measures(facts, ["domain", "day", "device"], ["domain", "day"])
+    per_device = current.groupBy("domain", "device").agg(*_totals())
     domain_total = F.sum("impressions").over(Window.partitionBy("domain"))
     return per_device.withColumn("impression_share",
                                  safe_ratio(F.col("impressions"), domain_total))

@@ -60,7 +60,7 @@ def test_reports_by_key_shuffle_facts_once(spark, folder, job):
 @pytest.mark.parametrize("job", [
     click_reports.monthly_report, click_reports.expected_clicks, click_reports.click_change_drivers,
     facts_reports.facts_daily_domain, watchlist_advice.watchlist_repair, facts_reports.ctr_curve_fit,
-    facts_reports.ctr_by_position, facts_reports.anonymized_share])
+    facts_reports.ctr_by_position, facts_reports.anonymized_share, facts_reports.device_split])
 def test_reports_that_add_up_measures_shuffle_no_pages(spark, folder, job, monkeypatch):
     monkeypatch.setattr(facts_reports.ctr_model, "ctr_curve_fit", lambda spark, facts: facts)
     moved = inputs(job(spark, folder))
