@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankscope.functions.columns import KEY, as_date, ntz, safe_ratio
-from rankscope.functions.facts import current_facts
+from rankscope.functions.facts import current_measures
 from rankscope.operators import collect
 from rankscope.sources import watchlists as wl
 from rankscope.sources.tables import rankings, search_facts, watch_docs
@@ -74,11 +74,12 @@ def facts_vs_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every ranking row's period is expanded to its days and equi-joined to the
     facts rolled up per key and day, so the work is linear in both inputs.
+    Facts are dealt out by key once, for the choice of ranked keys, the version selection and the rollup.
     """
     ranks = (rankings(spark, data_dir).dropDuplicates()
              .where(F.col("period_start").isNotNull() & F.col("period_end").isNotNull()))
-    facts = current_facts(search_facts(spark, data_dir).where(F.col("keyword").isNotNull())
-                          .join(ranks.select(*KEY).distinct(), KEY, "left_semi"))
+    facts = current_measures(search_facts(spark, data_dir).where(F.col("keyword").isNotNull())
+                             .join(ranks.select(*KEY).distinct(), KEY, "left_semi"), [*KEY, "day"], KEY)
     daily = facts.groupBy(*KEY, "day").agg(
         F.sum("impressions").alias("imp"), F.sum("clicks").alias("clk"),
         F.sum(F.col("position") * F.col("impressions")).alias("wpos"))

@@ -58,9 +58,9 @@ def test_reports_by_key_shuffle_facts_once(spark, folder, job):
 
 
 @pytest.mark.parametrize("job", [
-    click_reports.monthly_report, click_reports.expected_clicks, click_reports.click_change_drivers,
-    facts_reports.facts_daily_domain, watchlist_advice.watchlist_repair, facts_reports.ctr_curve_fit,
-    facts_reports.ctr_by_position, facts_reports.anonymized_share, facts_reports.device_split])
+    facts_reports.facts_daily_domain, facts_reports.ctr_by_position, facts_reports.device_split,
+    facts_reports.anonymized_share, facts_reports.ctr_curve_fit, click_reports.expected_clicks,
+    click_reports.click_change_drivers, click_reports.monthly_report, watchlist_advice.watchlist_repair])
 def test_reports_that_add_up_measures_shuffle_no_pages(spark, folder, job, monkeypatch):
     monkeypatch.setattr(facts_reports.ctr_model, "ctr_curve_fit", lambda spark, facts: facts)
     moved = inputs(job(spark, folder))
@@ -72,6 +72,16 @@ def test_loose_forms_are_not_computed_for_every_fact(spark, folder):
     assert words and not any("impressions#" in columns for columns in words)
 
 
+def test_facts_of_many_ranked_keys_are_shuffled_once(spark, folder):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for more keys than can be broadcast
+    try:
+        moved = inputs(collector.facts_vs_rankings(spark, folder))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sum("page#" in columns or "_hash0#" in columns for columns in moved) == 1
+
+
 def test_a_batch_and_the_stored_facts_are_shuffled_once(spark, folder, scratch_dir):
     from rankscope.plans import saving
     from rankscope.sources.tables import search_facts
