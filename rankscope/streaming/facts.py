@@ -22,17 +22,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from rankscope.functions.columns import ntz, safe_ratio
-from rankscope.functions.facts import fact_is_valid, latest_versions
+from rankscope.functions.columns import FACT_KEY, ntz, safe_ratio
+from rankscope.functions.facts import fact_is_valid, key_hashes, latest_versions
 from rankscope.sinks.tables import overwrite_partitions, table_exists
 
 FACT_SCHEMA = ("day date, domain string, page string, keyword string, country string, "
                "device string, impressions bigint, clicks bigint, position double, "
                "loaded_at timestamp_ntz")
-FACT_COLUMNS = ["day", "domain", "page", "keyword", "country", "device", "impressions",
-                "clicks", "position", "loaded_at"]
+# Facts whose natural key is only compared: two hashes stand for it.
+HASHED_SCHEMA = ("day date, domain string, _hash0 bigint, _hash1 bigint, impressions bigint, "
+                 "clicks bigint, position double, loaded_at timestamp_ntz")
+HASHED_KEY = ["day", "domain", "_hash0", "_hash1"]
 ADMIT_DAYS = 8
+# A task sorts about this many facts, which fits its memory however large a batch is.
+FACTS_PER_TASK = 500_000
 
 
 def read_landing(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -40,27 +45,34 @@ def read_landing(spark: SparkSession, landing: str, files_per_batch: int = 1) ->
             .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
 
 
-def current_of_days(spark: SparkSession, table: str, days: list) -> DataFrame:
+def current_of_days(spark: SparkSession, table: str, days: list, schema: str = FACT_SCHEMA) -> DataFrame:
     """Current facts of the named days; the scan skips all other partitions."""
-    return read_current(spark, table).where(F.col("day").isin(days))
+    return read_current(spark, table, schema).where(F.col("day").isin(days))
 
 
-def merged_days(spark: SparkSession, batch: DataFrame, table: str) -> DataFrame:
+def merged_days(spark: SparkSession, batch: DataFrame, table: str, schema: str = FACT_SCHEMA) -> DataFrame:
     """Current facts of all days in ``batch``, from its valid rows and those stored at ``table``.
 
     Stored and new rows are dealt out together, once, by day and share of the
-    day's pages; so a day gets a few files and not one from every task.
+    day's pages (or hashed keys); so a day gets a few files and not one from
+    every task. The number of tasks follows the number of rows, so no task
+    has more to sort than fits its memory.
     """
-    rows = batch.where(fact_is_valid()).select(*FACT_COLUMNS)
-    days = [r[0] for r in rows.select("day").distinct().collect()]
+    key, share_by = (HASHED_KEY, "_hash0") if schema == HASHED_SCHEMA else (FACT_KEY, "page")
+    rows = batch.where(fact_is_valid()).select(*StructType.fromDDL(schema).names)
+    counts = dict(rows.groupBy("day").count().collect())
+    size = sum(counts.values())
     if table_exists(spark, table):
-        rows = current_of_days(spark, table, days).unionByName(rows)
-    shares = -(-4 * int(spark.conf.get("spark.sql.shuffle.partitions")) // max(1, len(days)))
-    dealt = rows.withColumn("_share", F.pmod(F.xxhash64("page"), F.lit(shares)))
-    return latest_versions(dealt, ["day", "_share"]).drop("_share")
+        stored = current_of_days(spark, table, list(counts), schema)
+        size += stored.count()
+        rows = stored.unionByName(rows)
+    usual, needed = int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // FACTS_PER_TASK)
+    shares = -(-4 * max(usual, needed) // max(1, len(counts)))
+    dealt = rows.withColumn("_share", F.pmod(F.xxhash64(share_by), F.lit(shares)))
+    return latest_versions(dealt, ["day", "_share"], key, needed if needed > usual else None).drop("_share")
 
 
-def merge_current(spark: SparkSession, batch: DataFrame, table: str) -> None:
+def merge_current(spark: SparkSession, batch: DataFrame, table: str, schema: str = FACT_SCHEMA) -> None:
     """Merge valid rows of ``batch`` into the current-facts table at ``table``.
 
     Only the day partitions present in the batch are read and rewritten.
@@ -68,7 +80,7 @@ def merge_current(spark: SparkSession, batch: DataFrame, table: str) -> None:
     and swaps the partitions at commit, so the old files stay readable while
     the job (and any retried task) runs.
     """
-    overwrite_partitions(merged_days(spark, batch, table), table, ["day"])
+    overwrite_partitions(merged_days(spark, batch, table, schema), table, ["day"])
 
 
 def start_facts_ingest(spark: SparkSession, landing: str, table: str, checkpoint: str,
@@ -83,8 +95,8 @@ def start_facts_ingest(spark: SparkSession, landing: str, table: str, checkpoint
     return writer.start()
 
 
-def read_current(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(FACT_SCHEMA).parquet(table).select(*FACT_COLUMNS)
+def read_current(spark: SparkSession, table: str, schema: str = FACT_SCHEMA) -> DataFrame:
+    return spark.read.schema(schema).parquet(table).select(*StructType.fromDDL(schema).names)
 
 
 def _admitted(df: DataFrame) -> DataFrame:
@@ -102,7 +114,8 @@ def daily_totals(current: DataFrame) -> DataFrame:
 class WatermarkDaily:
     """Tables and per-batch logic of the watermarked daily totals.
 
-    Below ``work``: ``admitted`` (current admitted facts by day), ``refused``
+    Below ``work``: ``admitted`` (current admitted facts by day, with hashed
+    keys, as the totals need only measures), ``refused``
     (refused-row counts by batch), ``progress`` (latest load time by batch)
     and ``daily`` (emitted totals by day).
     """
@@ -122,20 +135,19 @@ class WatermarkDaily:
         return row[0]
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        marked = _admitted(batch).persist()
-        try:
-            refused = (marked.where(~F.col("_admitted")).groupBy("domain", "day")
-                       .agg(F.count("*").alias("refused"))
-                       .withColumn("batch_id", F.lit(batch_id)))
-            overwrite_partitions(refused, self.refused, ["batch_id"])
-            admitted = marked.where("_admitted").drop("_admitted")
-            touched = [r[0] for r in admitted.select("day").distinct().collect()]
-            merge_current(self.spark, admitted, self.admitted)
-            seen = marked.agg(F.max("loaded_at").alias("max_loaded_at")).withColumn(
-                "batch_id", F.lit(batch_id))
-            overwrite_partitions(seen, self.progress, ["batch_id"])
-        finally:
-            marked.unpersist()
+        # Not kept in memory: each pass reads a few columns, and the merge needs the room to sort.
+        marked = _admitted(batch)
+        refused = (marked.where(~F.col("_admitted")).groupBy("domain", "day")
+                   .agg(F.count("*").alias("refused"))
+                   .withColumn("batch_id", F.lit(batch_id)))
+        overwrite_partitions(refused, self.refused, ["batch_id"])
+        admitted = marked.where("_admitted").select(
+            "day", "domain", *key_hashes(), "impressions", "clicks", "position", "loaded_at")
+        touched = [r[0] for r in admitted.select("day").distinct().collect()]
+        merge_current(self.spark, admitted, self.admitted, HASHED_SCHEMA)
+        seen = marked.agg(F.max("loaded_at").alias("max_loaded_at")).withColumn(
+            "batch_id", F.lit(batch_id))
+        overwrite_partitions(seen, self.progress, ["batch_id"])
         before = self._latest_load_before(batch_id)
         now = self._latest_load_before(batch_id + 1)
         if now is not None:
@@ -149,7 +161,7 @@ class WatermarkDaily:
         """
         if not table_exists(self.spark, self.admitted):
             return
-        current = read_current(self.spark, self.admitted)
+        current = read_current(self.spark, self.admitted, HASHED_SCHEMA)
         bound = F.date_add("day", ADMIT_DAYS).cast("timestamp_ntz")
         if upto is not None:
             current = current.where(bound <= ntz(upto))

@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from rankscope.functions.facts import fact_is_valid
 from rankscope.plans import (click_reports, collector, collector_runs, comparisons, facts_reports,
                              history_reports, snapshot_jobs, watchlist_advice, watchlist_jobs)
 
@@ -93,6 +94,25 @@ def test_a_batch_and_the_stored_facts_are_shuffled_once(spark, folder, scratch_d
     assert tree.count("Scan parquet") == 2 and tree.count("Exchange") == 1
 
 
+def test_tasks_of_a_merge_follow_its_rows(spark, folder, scratch_dir, monkeypatch):
+    from rankscope.sources.tables import search_facts
+    from rankscope.streaming import facts as fstream
+
+    monkeypatch.setattr(fstream, "FACTS_PER_TASK", 500, raising=False)
+    facts = search_facts(spark, folder)
+    tasks = fstream.merged_days(spark, facts, os.path.join(scratch_dir, "none")).rdd.getNumPartitions()
+    assert tasks >= facts.where(fact_is_valid()).count() / 500 > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_daily_totals_store_no_pages(spark, folder, scratch_dir):
+    from rankscope.sources.tables import search_facts
+    from rankscope.streaming.facts import WatermarkDaily
+
+    state = WatermarkDaily(spark, scratch_dir)
+    state.process(search_facts(spark, folder), 0)
+    assert not {"page", "keyword"} & set(spark.read.parquet(state.admitted).columns)
+
+
 def test_check_day_filter_is_pushed(spark, folder):
     text = plan(comparisons.snapshot_diff(spark, folder))
     assert "GreaterThanOrEqual(checked_at,2025-05-01T00:00)" in text
